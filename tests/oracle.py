@@ -45,13 +45,28 @@ def _norm(v, json_cols: bool = False):
     return v
 
 
+def _canonical(x):
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, dict):
+        return {k: _canonical(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_canonical(v) for v in x]
+    return x
+
+
+def canonical_json(text: str) -> str:
+    """JSON text with sorted keys and whole floats written as integers."""
+    return json.dumps(_canonical(json.loads(text)), sort_keys=True)
+
+
 def normalize(rows, cols, json_columns=()):
     out = []
     for r in rows:
         vals = []
         for c, v in zip(cols, r):
             if c in json_columns and v is not None:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                v = canonical_json(v)
             vals.append(_norm(v))
         out.append(tuple(vals))
     return sorted(out, key=repr)
