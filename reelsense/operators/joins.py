@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows under which a lookup side is broadcast; above it the join shuffles
+# (AQE splits skewed partitions).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``left`` to a lookup table, broadcasting it only when it is counted small enough.
+
+    The count is one cheap job over the lookup side; the answer decides the
+    physical join, so a lookup that grows with the data falls back to a
+    shuffle join instead of overflowing executor memory.
+    """
+    if right.count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), on, how)
+    return left.join(right, on, how)
