@@ -108,9 +108,14 @@ def normalize_payloads(messages: DataFrame, keep: tuple[str, ...] = ("partition"
         .withColumn("item", F.col("item").cast("int"))
 
 
+def payload_kind_sql_column(value_col: str = "value") -> F.Column:
+    """``kind`` of a payload: null, blank, malformed, array, stub, object or other."""
+    return F.expr(J.payload_kind_sql(value_col))
+
+
 def payload_kinds(messages: DataFrame) -> DataFrame:
     """Adds ``kind``: null, blank, malformed, array, stub, object or other."""
-    return messages.withColumn("kind", F.expr(J.payload_kind_sql("value")))
+    return messages.withColumn("kind", payload_kind_sql_column())
 
 
 def raw_reviews(movies: DataFrame) -> DataFrame:

@@ -57,3 +57,65 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     members = typed.where(is_int_object).select(
         "topic", F.explode(F.expr("variant_get(__v, '$', 'map<string,int>')")).alias("key", "value"))
     return members.withColumn("year", F.when(F.col("topic") == "years", F.expr("try_cast(key AS INT)")))
+
+
+def means_from_totals(state: DataFrame) -> DataFrame:
+    """``dimension, key, movies, total, avg_score`` from running (dimension, key, movies, total) rows."""
+    return (state.where(F.col("dimension") != "global")
+            .select("dimension", "key", "movies", F.col("total").cast("long").alias("total"),
+                    F.floor(F.col("total") / F.col("movies")).cast("int").alias("avg_score")))
+
+
+def global_from_totals(state: DataFrame) -> DataFrame:
+    """One row ``movies, score_avg, sentiment_avg`` from the running ``global`` rows; none before any movie."""
+    g = state.where(F.col("dimension") == "global")
+    agg = g.agg(F.max(F.when(F.col("key") == "score", F.col("movies"))).alias("movies"),
+                F.max(F.when(F.col("key") == "score", F.col("total"))).alias("__s"),
+                F.max(F.when(F.col("key") == "sentiment", F.col("total"))).alias("__t"))
+    return (agg.where(F.col("movies") > 0)
+            .select("movies", F.floor(F.col("__s") / F.col("movies")).cast("int").alias("score_avg"),
+                    F.floor(F.col("__t") / F.col("movies")).cast("int").alias("sentiment_avg")))
+
+
+def snapshots_from_totals(state: DataFrame, k: int = 10) -> DataFrame:
+    """The five snapshots from running totals, formed as ``leaderboard_snapshots`` forms them."""
+    means = means_from_totals(state)
+
+    def dim(name: str) -> DataFrame:
+        return means.where(F.col("dimension") == name)
+
+    years = dim("year").withColumn("key", F.col("key").cast("int"))
+    g = global_from_totals(state)
+    score = encode_snapshot(
+        g.select(F.inline(F.array(
+            F.struct(F.lit("score").alias("key"), F.col("score_avg").alias("avg_score")),
+            F.struct(F.lit("sentiment").alias("key"), F.col("sentiment_avg").alias("avg_score"))))),
+        "score")
+    return (encode_snapshot(dim("genre"), "genre")
+            .unionByName(encode_snapshot(top_k(dim("director"), k), "director"))
+            .unionByName(encode_snapshot(top_k(dim("actor"), k), "actors"))
+            .unionByName(encode_snapshot(top_k(years, k), "years"))
+            .unionByName(score))
+
+
+def latest_snapshots(history: DataFrame) -> DataFrame:
+    """``topic, snapshot`` with the highest batch id per topic; snapshots of one batch are never merged."""
+    return history.groupBy("topic").agg(F.max_by("snapshot", "batch_id").alias("snapshot"))
+
+
+def chart_points(snapshots: DataFrame, limit: int = 200) -> DataFrame:
+    """``chart, position, key, value`` points of the latest snapshots, at most ``limit`` per chart.
+
+    Years order by year ascending, other charts by value descending then key.
+    A chart holds one snapshot, so the window runs over one bounded object.
+    """
+    from pyspark.sql import Window
+
+    points = decode_snapshots(snapshots)
+    order = Window.partitionBy("topic").orderBy(
+        F.when(F.col("topic") == "years", F.col("year")).asc_nulls_last(),
+        F.when(F.col("topic") != "years", F.col("value")).desc_nulls_last(),
+        F.col("key"))
+    return (points.withColumn("position", F.row_number().over(order).cast("int"))
+            .where(F.col("position") <= limit)
+            .select(F.col("topic").alias("chart"), "position", "key", "value"))

@@ -28,7 +28,8 @@ _DEFAULTS = {
 def build_session(master: str | None = None, app_name: str = "reelsense",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC, AQE, Arrow, no UI)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in _DEFAULTS.items():

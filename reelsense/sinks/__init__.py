@@ -28,3 +28,44 @@ def publish_by_topic(df: DataFrame, folder: str, topic_col: str = "topic", value
     """Publish rows to per-topic folders ``<folder>/topic=<name>/``."""
     (df.select(topic_col, value_col).write.mode("errorifexists")
      .partitionBy(topic_col).text(folder))
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch_id={batch_id}"
+
+
+def publish_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "text") -> bool:
+    """Write one micro-batch into ``<folder>/batch_id=N`` unless that batch is already published.
+
+    The batch is written under a unique staging name and renamed into place,
+    so a retried batch id never rewrites or duplicates a published folder and
+    a failed attempt never leaves a partial one.  Returns whether it wrote.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    target = batch_folder(folder, batch_id)
+    fs, target_path = _fs(spark, target)
+    if fs.exists(target_path):
+        return False
+    staging = f"{folder.rstrip('/')}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(staging)
+    _, staging_path = _fs(spark, staging)
+    fs.mkdirs(target_path.getParent())
+    if fs.exists(target_path):
+        return False
+    return bool(fs.rename(staging_path, target_path))
+
+
+def published_batches(spark, folder: str, fmt: str = "text", schema=None) -> DataFrame:
+    """Every published batch of a folder, with its ``batch_id`` column from the folder name."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.option("basePath", folder).load(folder.rstrip("/") + "/batch_id=*")
