@@ -169,12 +169,16 @@ def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
-# Distinct save messages, their validation reason and the scored valid movies.
-SCORED_SAVE_MOVIES_SQL = """
+# Distinct save messages keyed by (partition, offset).
+SAVE_MESSAGES_SQL = """
 msg AS (
     SELECT partition, "offset", min(ts) AS ts, any_value(value) AS value
     FROM save_messages GROUP BY partition, "offset"
 ),
+"""
+
+# Validation reason of every message of ``msg`` and the scored valid movies, then every result over them.
+MOVIES_FROM_MESSAGES_SQL = """
 chk AS (
     SELECT partition, "offset", ts, value,
         CASE
@@ -269,6 +273,8 @@ leaderboards AS (
 )
 """
 
+SCORED_SAVE_MOVIES_SQL = SAVE_MESSAGES_SQL + MOVIES_FROM_MESSAGES_SQL
+
 MOVIE_SENTIMENT_SCORE_SQL = "WITH " + SCORED_SAVE_MOVIES_SQL + """
 SELECT partition, "offset", title, reviews, positives, CAST(sentiment_score AS BIGINT) AS sentiment_score
 FROM scored
