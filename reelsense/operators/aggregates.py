@@ -34,8 +34,8 @@ def contributions(movies: DataFrame, dimension: str, score_col: str = "sentiment
 
 
 def truncated_mean(total: Column, count: Column) -> Column:
-    """floor(total / count) for non-negative integer totals, as INT."""
-    return F.floor(total / count).cast("int")
+    """floor(total / count) for non-negative integer totals, as INT, in exact integer division."""
+    return F.call_function("div", total.cast("long"), count.cast("long")).cast("int")
 
 
 def truncated_mean_by_key(pairs: DataFrame, keys: list[str] | tuple[str, ...] = ("key",),
@@ -90,3 +90,32 @@ def global_means(movies: DataFrame) -> DataFrame:
             .select("movies",
                     F.floor(F.col("__score_sum") / F.col("movies")).cast("int").alias("score_avg"),
                     truncated_mean(F.col("__sentiment_sum"), F.col("movies")).alias("sentiment_avg")))
+
+
+def dimension_totals(movies: DataFrame) -> DataFrame:
+    """``dimension, key, movies, total`` for the four dimensions and ``global`` in one aggregate.
+
+    ``global`` has keys ``score`` (the exact rating sum) and ``sentiment``.
+    Every movie becomes one array of (dimension, key, value) entries, inlined
+    in a single pass.  Totals are DECIMAL(38,10) so that ratings sum exactly;
+    every other total is a whole number.
+    """
+    value_type = "decimal(38,10)"
+
+    def entries(dimension: str, keys: Column) -> Column:
+        return F.transform(keys, lambda k: F.struct(F.lit(dimension).alias("dimension"), k.alias("key"),
+                                                    F.col("sentiment_score").cast(value_type).alias("value")))
+
+    empty = F.array().cast("array<string>")
+    director = F.when(F.col("director").isNotNull(), F.array(F.col("director"))).otherwise(empty)
+    year = F.when(F.col("year") > 0, F.array(F.col("year").cast("string"))).otherwise(empty)
+    global_entries = F.array(
+        F.struct(F.lit("global").alias("dimension"), F.lit("score").alias("key"),
+                 F.col("score_exact").cast(value_type).alias("value")),
+        F.struct(F.lit("global").alias("dimension"), F.lit("sentiment").alias("key"),
+                 F.col("sentiment_score").cast(value_type).alias("value")))
+    all_entries = F.concat(entries("genre", F.coalesce(F.col("genres"), empty)), entries("director", director),
+                           entries("actor", F.coalesce(F.col("actors"), empty)), entries("year", year),
+                           global_entries)
+    return (movies.select(F.inline(all_entries)).groupBy("dimension", "key")
+            .agg(F.count(F.lit(1)).alias("movies"), F.sum("value").alias("total")))

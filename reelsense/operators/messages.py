@@ -69,15 +69,15 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
               f"WHEN NOT {J.is_object_sql(J.type_of(v))} THEN 'json' "
               + " ".join(f"WHEN NOT ({checks[f]}) THEN 'field:{f}'" for f in DECODE_ORDER)
               + " END")
-    with_reason = parsed.withColumn("reason", F.expr(reason)).withColumn("ok", F.col("reason").isNull())
+    with_reason = parsed.select(*keep, v, F.expr(reason).alias("reason"))
+    ok = F.col("reason").isNull()
 
     def typed(path: str, sql_type: str) -> F.Column:
-        return F.when(F.col("ok"), F.expr(f"variant_get({v}, '{path}', '{sql_type}')"))
+        return F.when(ok, F.expr(f"variant_get({v}, '{path}', '{sql_type}')"))
 
-    return with_reason.select(
-        *keep,
-        "ok",
-        "reason",
+    record = F.struct(
+        ok.alias("ok"),
+        F.col("reason").alias("reason"),
         typed("$.budget", "bigint").alias("budget"),
         typed("$.gross", "bigint").alias("gross"),
         typed("$.title", "string").alias("title"),
@@ -89,6 +89,9 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
         typed("$.reviews", ENRICHED_REVIEWS_TYPE).alias("reviews"),
         typed("$.score", "decimal(28,10)").alias("score_exact"),
     )
+    # A one-element inline is a Generate: filters on ``ok`` stay above it, so
+    # each message is parsed and validated once instead of once per use.
+    return with_reason.select(*keep, F.inline(F.array(record)))
 
 
 def normalize_payloads(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

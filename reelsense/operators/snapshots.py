@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsense.operators.aggregates import dimension_means, global_means
 from reelsense.operators.ranking import top_k
 
 SNAPSHOT_TOPICS = ("genre", "director", "actors", "years", "score")
@@ -27,18 +26,14 @@ def encode_snapshot(rows: DataFrame, topic: str, key_col: str = "key", value_col
 
 
 def leaderboard_snapshots(movies: DataFrame, k: int = 10) -> DataFrame:
-    """The five snapshots from scored movies: every genre, top k directors, actors and years, and the global pair."""
-    genre = encode_snapshot(dimension_means(movies, "genre"), "genre")
-    director = encode_snapshot(top_k(dimension_means(movies, "director"), k), "director")
-    actors = encode_snapshot(top_k(dimension_means(movies, "actor"), k), "actors")
-    years = encode_snapshot(top_k(dimension_means(movies, "year"), k), "years")
-    g = global_means(movies)
-    score = encode_snapshot(
-        g.select(F.inline(F.array(
-            F.struct(F.lit("score").alias("key"), F.col("score_avg").alias("avg_score")),
-            F.struct(F.lit("sentiment").alias("key"), F.col("sentiment_avg").alias("avg_score"))))),
-        "score")
-    return genre.unionByName(director).unionByName(actors).unionByName(years).unionByName(score)
+    """The five snapshots from scored movies: every genre, top k directors, actors and years, and the global pair.
+
+    One aggregate over (dimension, key) feeds all five; it is checkpointed
+    once so the five branches read it instead of recomputing the movies.
+    """
+    from reelsense.operators.aggregates import dimension_totals
+    from reelsense.session import materialize
+    return snapshots_from_totals(materialize(dimension_totals(movies)), k)
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reelsense.operators.aggregates import all_dimension_means, dimension_means,
 from reelsense.operators.ranking import rank_within_dimension, top_k
 from reelsense.operators.snapshots import decode_snapshots, leaderboard_snapshots
 from reelsense.plans.common import decoded_save_messages, scored_save_movies
-from reelsense.session import new_run_dir
+from reelsense.session import materialize, new_run_dir
 from reelsense.sinks import publish_by_topic, write_table
 
 # --- jobs -------------------------------------------------------------------
@@ -88,7 +88,7 @@ def top_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four keyed means from one aggregate, numbered within each dimension."""
-    means = all_dimension_means(scored_save_movies(spark, data_dir))
+    means = materialize(all_dimension_means(scored_save_movies(spark, data_dir)))
     return rank_within_dimension(means).select("dimension", "key", "movies", "total", "avg_score", "rank")
 
 

@@ -105,3 +105,14 @@ def ensure_parent(path: str) -> None:
     lp = local_path(path)
     if lp is not None:
         os.makedirs(os.path.dirname(lp.rstrip("/")) or ".", exist_ok=True)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several branches of a job; a
+    lost executor then re-reads the checkpoint instead of recomputing the
+    whole input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelsense.operators.aggregates import all_dimension_contributions
+from reelsense.operators.aggregates import dimension_totals
 from reelsense.operators.enrich import attach_sentiments, collect_labels, has_reviews
 from reelsense.operators.messages import decode_movies, normalize_payloads, payload_kind_sql_column, raw_reviews
 from reelsense.operators.scoring import score_movies
@@ -81,20 +81,9 @@ def scored_stream_movies(save: DataFrame) -> DataFrame:
 def running_totals(save: DataFrame) -> DataFrame:
     """Streaming aggregate of (dimension, key) -> movies, total over every scored save message.
 
-    Dimensions genre, director, actor and year, plus ``global`` with keys
-    ``score`` (exact rating sum) and ``sentiment``.  One stateful aggregate
-    serves every running mean and snapshot.
+    One stateful aggregate serves every running mean and snapshot.
     """
-    movies = scored_stream_movies(save)
-    keyed = all_dimension_contributions(movies).select(
-        "dimension", "key", F.col("score").cast("decimal(38,10)").alias("value"))
-    global_rows = movies.select(F.inline(F.array(
-        F.struct(F.lit("global").alias("dimension"), F.lit("score").alias("key"),
-                 F.col("score_exact").cast("decimal(38,10)").alias("value")),
-        F.struct(F.lit("global").alias("dimension"), F.lit("sentiment").alias("key"),
-                 F.col("sentiment_score").cast("decimal(38,10)").alias("value")))))
-    return (keyed.unionByName(global_rows).groupBy("dimension", "key")
-            .agg(F.count(F.lit(1)).alias("movies"), F.sum("value").alias("total")))
+    return dimension_totals(scored_stream_movies(save))
 
 
 def leaderboard_stream(save: DataFrame, folder: str, checkpoint: str, k: int = 10,
