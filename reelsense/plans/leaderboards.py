@@ -167,6 +167,20 @@ def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("messages") >= 2))
 
 
+def review_rating_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews labelled positive per whole-star review rating, over valid save messages.
+
+    A calibration view of the labels: ratings are the reviewers' own stars
+    (``8/10`` is 8), bucketed down to whole stars; every message counts.
+    """
+    decoded = decoded_save_messages(spark, data_dir).where(F.col("ok"))
+    reviews = decoded.select(F.explode("reviews").alias("r"))
+    return (reviews.groupBy(F.floor(F.col("r.score")).cast("int").alias("rating"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.sum((F.col("r.sentiment") == 1).cast("long")).alias("positives"))
+            .withColumn("positive_share", F.round(F.col("positives") / F.col("reviews"), 6)))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 # Distinct save messages keyed by (partition, offset).
@@ -349,3 +363,14 @@ SELECT c.partition, c."offset", c.reason IS NULL AS ok, c.reason,
         '[{"title": "VARCHAR", "score": "DOUBLE", "content": "VARCHAR", "sentiment": "INTEGER"}]') END AS reviews
 FROM chk c LEFT JOIN ok o ON c.partition = o.partition AND c."offset" = o."offset"
 """
+
+REVIEW_RATING_SENTIMENT_SQL = "WITH " + SCORED_SAVE_MOVIES_SQL + """,
+revs AS (
+    SELECT unnest(json_extract(value, '$.reviews[*]')) AS r FROM ok
+)
+SELECT CAST(floor(CAST(json_extract(r, '$.score') AS DOUBLE)) AS INTEGER) AS rating, count(*) AS reviews,
+       CAST(sum(CASE WHEN json_extract_string(r, '$.sentiment') = '1' THEN 1 ELSE 0 END) AS BIGINT) AS positives,
+       round(sum(CASE WHEN json_extract_string(r, '$.sentiment') = '1' THEN 1 ELSE 0 END) / count(*), 6)
+           AS positive_share
+FROM revs GROUP BY 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (L.genre_box_office, L.GENRE_BOX_OFFICE_SQL, ()),
     (L.repeated_titles, L.REPEATED_TITLES_SQL, ()),
     (L.movie_decode, L.MOVIE_DECODE_SQL, ()),
+    (L.review_rating_sentiment, L.REVIEW_RATING_SENTIMENT_SQL, ()),
 ]
 
 
@@ -32,3 +33,39 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql, json_cols):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, json_cols)
+
+
+def test_approximations_within_bounds(spark, data_root):
+    """Sketch results against exact values computed by brute force on the driver."""
+    import math
+    from collections import Counter
+
+    d = f"{data_root}/sf0.01"
+    from reelsense.plans.common import scored_save_movies
+    movies = scored_save_movies(spark, d).select("genres", "actors", "sentiment_score").collect()
+    actors = Counter(a for m in movies for a in m.actors)
+    exact = len(actors)
+    est = L.approx_distinct_actors(spark, d).first().distinct_actors
+    assert abs(est - exact) <= 0.03 * exact
+    total = sum(actors.values())
+    hitters = {r["actor"]: r["count"] for r in L.actor_heavy_hitters(spark, d).collect()}
+    for a, c in actors.items():
+        if c >= 0.01 * total:
+            assert a in hitters and abs(hitters[a] - c) <= 0.001 * total
+        if c < 0.005 * total:
+            assert a not in hitters
+    by_genre = {}
+    for m in movies:
+        for g in m.genres:
+            by_genre.setdefault(g, []).append(m.sentiment_score)
+    for r in L.genre_score_quantiles(spark, d).collect():
+        scores = sorted(by_genre[r.genre])
+        n = len(scores)
+        assert r.movies == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            exact_v = next(v for v in scores if sum(1 for x in scores if x <= v) >= q * n)
+            rank_exact = sum(1 for x in scores if x <= exact_v)
+            lo = sum(1 for x in scores if x < got) + 1
+            hi = sum(1 for x in scores if x <= got)
+            tol = max(1, math.ceil(0.01 * n))
+            assert lo - tol <= rank_exact <= hi + tol
