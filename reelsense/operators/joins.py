@@ -14,10 +14,14 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "inner",
                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``left`` to a lookup table, broadcasting it only when it is counted small enough.
 
-    The count is one cheap job over the lookup side; the answer decides the
-    physical join, so a lookup that grows with the data falls back to a
-    shuffle join instead of overflowing executor memory.
+    The lookup side is checkpointed once, so counting it and joining it do
+    not compute it twice; the count decides the physical join, and a lookup
+    that grows with the data falls back to a shuffle join instead of
+    overflowing executor memory.
     """
+    from reelsense.session import materialize
+
+    right = materialize(right)
     if right.count() <= max_broadcast_rows:
         return left.join(F.broadcast(right), on, how)
     return left.join(right, on, how)

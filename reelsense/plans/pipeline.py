@@ -29,9 +29,10 @@ def label_movie_reviews(model, movies: DataFrame, key: str = "row_pos") -> DataF
     return with_labels.withColumn("reviews", labelled).drop("__l")
 
 
-def _scored_listing_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_listing_movies(spark: SparkSession, data_dir: str, fetched: DataFrame | None = None) -> DataFrame:
     """Found listing movies with at least one review, labelled and scored."""
-    movies = _fetched_movies(spark, data_dir).where(F.col("found") & (F.size("reviews") > 0))
+    fetched = fetched if fetched is not None else _fetched_movies(spark, data_dir)
+    movies = fetched.where(F.col("found") & (F.size("reviews") > 0))
     labelled = label_movie_reviews(sentiment_model(spark, data_dir), movies)
     return (score_movies(labelled)
             .withColumn("score_exact", F.col("score").cast("string").cast("decimal(28,10)")))
@@ -52,10 +53,11 @@ def pages_to_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined.  The scored movies are written once and reused.
     """
     run = new_run_dir(spark, "pages_to_leaderboards")
-    raw = _fetched_movies(spark, data_dir)
+    write_table(_fetched_movies(spark, data_dir), run + "/fetched")
+    raw = spark.read.parquet(run + "/fetched")
     publish_messages(raw.select(encode_raw_movie(raw).alias("value")), run + "/topics/raw")
     write_table(_budget_rows(spark, data_dir).where(~F.col("valid")), run + "/quarantine")
-    write_table(_scored_listing_movies(spark, data_dir), run + "/scored")
+    write_table(_scored_listing_movies(spark, data_dir, raw), run + "/scored")
     scored = spark.read.parquet(run + "/scored")
     enriched = F.to_json(F.struct("budget", "gross", *MOVIE_COLUMNS), {"ignoreNullFields": "false"})
     publish_messages(scored.select(enriched.alias("value")), run + "/topics/save")

@@ -150,33 +150,50 @@ def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "path", "label", F.col("sentiment").alias("prediction"), "margin")
 
 
-def sentiment_model_selection(spark: SparkSession, data_dir: str, grid=C_GRID, folds: int = FOLDS) -> DataFrame:
+def sentiment_model_selection(spark: SparkSession, data_dir: str, grid=C_GRID, folds: int = FOLDS,
+                              parallelism: int = 4) -> DataFrame:
     """Five-fold cross-validation of the SVM penalty C on the train split, then test accuracy per C.
 
     Folds come from a hash of the document path.  The vectoriser is refitted
-    on each fold's training part, and every C reuses those features.
+    on each fold's training part and its features are computed once; the
+    fits for the different C values run as concurrent Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
     docs = documents(spark, data_dir)
     train_docs = docs.where(F.col("split") == "train").select("path", "text", "y") \
         .withColumn("__fold", F.pmod(F.xxhash64("path"), F.lit(folds)))
     test_docs = docs.where(F.col("split") == "test").select("text", "y")
+
+    def evaluate(fit_part: DataFrame, held_out: DataFrame) -> dict:
+        features, n_docs = M.fit_features(fit_part)
+        data = features.transform(fit_part).select("features", F.col("y").cast("double").alias("label")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        held = features.transform(held_out).select("features", "y").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            def one(c: float):
+                svc = M.fit_svm(data, n_docs, c)
+                row = held.transform(lambda d: svc.transform(d)).agg(
+                    F.count(F.lit(1)).alias("docs"),
+                    F.avg((F.col("prediction").cast("int") == F.col("y")).cast("double")).alias("accuracy")).first()
+                return c, (row["accuracy"] if row["docs"] else None)
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                return dict(pool.map(one, grid))
+        finally:
+            data.unpersist()
+            held.unpersist()
+
     cv_scores = {c: [] for c in grid}
     for fold in range(folds):
         fit_part = train_docs.where(F.col("__fold") != fold).select("text", "y")
         held_out = train_docs.where(F.col("__fold") == fold).select("text", "y")
-        features, n_docs = M.fit_features(fit_part)
-        for c in grid:
-            model = M.fit_classifier(features, n_docs, fit_part, c)
-            acc = M.accuracy(model, held_out).first()
-            if acc["docs"]:
-                cv_scores[c].append(acc["accuracy"])
-    features, n_docs = M.fit_features(train_docs.select("text", "y"))
-    rows = []
-    for c in grid:
-        model = M.fit_classifier(features, n_docs, train_docs.select("text", "y"), c)
-        test_acc = M.accuracy(model, test_docs).first()["accuracy"]
-        cv = float(np.mean(cv_scores[c])) if cv_scores[c] else None
-        rows.append((float(c), cv, test_acc))
+        for c, acc in evaluate(fit_part, held_out).items():
+            if acc is not None:
+                cv_scores[c].append(acc)
+    test_acc = evaluate(train_docs.select("text", "y"), test_docs)
+    rows = [(float(c), float(np.mean(cv_scores[c])) if cv_scores[c] else None, test_acc[c]) for c in grid]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -1.0, -r[0]))
     out = [(c, cv, c == best[0], t) for c, cv, t in rows]
     return spark.createDataFrame(out, "c double, cv_accuracy double, chosen boolean, test_accuracy double")

@@ -56,15 +56,20 @@ def fit_features(train_docs: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> tuple[
     return PipelineModel(stages=stages), int(idf.numDocs)
 
 
+def fit_svm(data: DataFrame, n_docs: int, c: float = 1.0, max_iter: int = 100):
+    """LinearSVC on (features, label) rows with penalty C, i.e. ``regParam = 1 / (C * N)``."""
+    return LinearSVC(featuresCol="features", labelCol="label", predictionCol="prediction",
+                     rawPredictionCol="rawPrediction", regParam=1.0 / (c * max(n_docs, 1)),
+                     standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6).fit(data)
+
+
 def fit_classifier(features: PipelineModel, n_docs: int, train_docs: DataFrame, c: float = 1.0,
                    max_iter: int = 100) -> PipelineModel:
     """Fit the linear SVM on featurised training documents (``text``, ``y``) and return the whole pipeline."""
     data = features.transform(train_docs).select("features", F.col("y").cast("double").alias("label"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        svc = LinearSVC(featuresCol="features", labelCol="label", predictionCol="prediction",
-                        rawPredictionCol="rawPrediction", regParam=1.0 / (c * max(n_docs, 1)),
-                        standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6).fit(data)
+        svc = fit_svm(data, n_docs, c, max_iter)
     finally:
         data.unpersist()
     return PipelineModel(stages=list(features.stages) + [svc])

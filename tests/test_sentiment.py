@@ -83,3 +83,13 @@ def test_misclassified_count_matches_accuracy(spark, sf001):
     acc = S.train_sentiment_model(spark, sf001).first()
     wrong = S.misclassified_reviews(spark, sf001).count()
     assert wrong == round(acc.test_docs * (1 - acc.accuracy))
+
+
+def test_model_selection_rows(spark, data_root):
+    rows = S.sentiment_model_selection(spark, f"{data_root}/sf0.1").collect()
+    assert sorted(r.c for r in rows) == [0.01, 0.1, 1.0, 10.0]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1
+    best = max(r.cv_accuracy for r in rows)
+    assert chosen[0].cv_accuracy == best and chosen[0].c == min(r.c for r in rows if r.cv_accuracy == best)
+    assert chosen[0].test_accuracy >= 0.85
