@@ -15,6 +15,8 @@ from html.parser import HTMLParser
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsense.functions.tasks import ship_with_tasks
+
 # Unicode white space at either end of a string (Java regex, Unicode classes).
 EDGE_SPACE = r"(?U)^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 
@@ -179,3 +181,6 @@ def review_candidates(html: str | None) -> list[dict]:
                 content = siblings[at + 2].text()
         out.append({"title": h2.text(), "alt": third.attrs["alt"], "content": content})
     return out
+
+
+ship_with_tasks(__name__)

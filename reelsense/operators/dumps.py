@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsense.functions import json_values as J
+from reelsense.functions.tasks import ship_with_tasks
 
 MEMBER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -107,3 +108,6 @@ def typed_movie(member_col: str = "member") -> list:
         field("$.actors", J.is_string_array_sql(v, "$.actors"), "array<string>").alias("actors"),
         F.expr(f"CASE WHEN {J.is_array_sql(t('$.reviews'))} THEN {review} END").alias("reviews"),
     ]
+
+
+ship_with_tasks(__name__)

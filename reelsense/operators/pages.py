@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsense.functions import html as H
+from reelsense.functions.html import review_candidates, title_page_fields
+from reelsense.functions.tasks import ship_with_tasks
 from reelsense.operators.indexing import global_index
 
 FILM_SITE = "http://films.example"
@@ -112,7 +114,7 @@ def _title_batches(batches):
     for batch in batches:
         urls = batch.column("url").to_pylist()
         htmls = batch.column("html").to_pylist()
-        fields = [H.title_page_fields(h) for h in htmls]
+        fields = [title_page_fields(h) for h in htmls]
         cols = {"url": urls}
         for name in ("title_text", "genres", "rating_text", "year_text", "director_text", "actors"):
             cols[name] = [f[name] for f in fields]
@@ -125,7 +127,7 @@ def _review_batches(batches):
     for batch in batches:
         urls = batch.column("url").to_pylist()
         htmls = batch.column("html").to_pylist()
-        yield pa.RecordBatch.from_pydict({"url": urls, "candidates": [H.review_candidates(h) for h in htmls]},
+        yield pa.RecordBatch.from_pydict({"url": urls, "candidates": [review_candidates(h) for h in htmls]},
                                          schema=schema)
 
 
@@ -163,3 +165,6 @@ def review_pages(latest_film_pages: DataFrame) -> DataFrame:
         "url", F.col("review_pos").cast("int").alias("review_pos"), F.col("r.title").alias("title"),
         F.substring_index(F.col("r.alt"), "/", 1).try_cast("double").alias("score"),
         F.col("r.content").alias("content"))
+
+
+ship_with_tasks(__name__)

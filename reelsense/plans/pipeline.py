@@ -10,7 +10,7 @@ from reelsense.operators.snapshots import leaderboard_snapshots
 from reelsense.plans.crawl import MOVIE_COLUMNS, _budget_rows, _fetched_movies, encode_raw_movie
 from reelsense.plans.sentiment import sentiment_model
 from reelsense.sentiment import model as M
-from reelsense.session import new_run_dir
+from reelsense.session import materialize, new_run_dir
 from reelsense.sinks import publish_by_topic, publish_messages, write_table
 
 
@@ -31,7 +31,7 @@ def label_movie_reviews(model, movies: DataFrame, key: str = "row_pos") -> DataF
 
 def _scored_listing_movies(spark: SparkSession, data_dir: str, fetched: DataFrame | None = None) -> DataFrame:
     """Found listing movies with at least one review, labelled and scored."""
-    fetched = fetched if fetched is not None else _fetched_movies(spark, data_dir)
+    fetched = fetched if fetched is not None else materialize(_fetched_movies(spark, data_dir))
     movies = fetched.where(F.col("found") & (F.size("reviews") > 0))
     labelled = label_movie_reviews(sentiment_model(spark, data_dir), movies)
     return (score_movies(labelled)
