@@ -38,9 +38,13 @@ def movie_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-10 score of every valid save message from its share of positive reviews."""
     from reelsense.operators.scoring import score_movies
-    decoded = decoded_save_messages(spark, data_dir).where(F.col("ok"))
-    return score_movies(decoded).select("partition", "offset", "title", F.col("reviews_count").alias("reviews"),
-                                        "positives", "sentiment_score")
+    from reelsense.sources import topic_messages
+    from reelsense.operators.messages import decode_movies, distinct_messages
+    rows = topic_messages(spark, data_dir, "save").select("partition", "offset", "value")
+    decoded = decode_movies(rows, keep=("partition", "offset")).where(F.col("ok"))
+    scored = score_movies(decoded).select("partition", "offset", "title", F.col("reviews_count").alias("reviews"),
+                                          "positives", "sentiment_score")
+    return distinct_messages(scored)
 
 
 def genre_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def actor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles published in more than one valid save message, with the first and last producer time."""
-    decoded = decoded_save_messages(spark, data_dir).where(F.col("ok"))
+    decoded = decoded_save_messages(spark, data_dir, ["ok", "title"]).where(F.col("ok"))
     return (decoded.groupBy("title")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .where(F.col("messages") >= 2))
@@ -173,7 +177,7 @@ def review_rating_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     A calibration view of the labels: ratings are the reviewers' own stars
     (``8/10`` is 8), bucketed down to whole stars; every message counts.
     """
-    decoded = decoded_save_messages(spark, data_dir).where(F.col("ok"))
+    decoded = decoded_save_messages(spark, data_dir, ["ok", "reviews"]).where(F.col("ok"))
     reviews = decoded.select(F.explode("reviews").alias("r"))
     return (reviews.groupBy(F.floor(F.col("r.score")).cast("int").alias("rating"))
             .agg(F.count(F.lit(1)).alias("reviews"),

@@ -54,11 +54,15 @@ def stream_enrich_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_batches(spark, run + "/out/index", "parquet").select("partition", "offset", "item", "value")
 
 
-def archive_save_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive of the save topic, one folder per micro-batch; returns (partition, offset, line)."""
+def archive_save_topic(spark: SparkSession, data_dir: str, pair: bool = False) -> DataFrame:
+    """Archive of the save topic, one folder per micro-batch; returns (partition, offset, line).
+
+    With ``pair`` the archived lines read ``(null,<value>)``, as the original
+    saver wrote them; the returned ``line`` is always the value text.
+    """
     run = new_run_dir(spark, "archive_save_topic")
     _await(S.archive_stream(topic_stream(spark, data_dir, "save"), run + "/archive", run + "/checkpoint",
-                            trigger=DRAIN))
+                            pair=pair, trigger=DRAIN))
     return published_batches(spark, run + "/archive/index", "parquet").select("partition", "offset", "line")
 
 

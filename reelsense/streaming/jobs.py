@@ -29,16 +29,17 @@ def archive_stream(messages: DataFrame, folder: str, checkpoint: str, pair: bool
     """Archive every distinct non-null message unparsed: ``<folder>/lines/batch_id=N`` text files.
 
     With ``pair`` each line reads ``(null,<value>)``.  ``<folder>/index``
-    holds (partition, offset, line) for every archived message.
+    holds (partition, offset, line) for every archived message, ``line``
+    being the value text unchanged.
     """
     distinct = messages.where(F.col("value").isNotNull()).dropDuplicates(["partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        line = F.concat(F.lit("(null,"), F.col("value"), F.lit(")")) if pair else F.col("value")
-        rows = batch.select("partition", "offset", line.alias("line"))
+        rows = batch.select("partition", "offset", F.col("value").alias("line"))
         rows.persist()
         try:
-            publish_batch_once(rows.select(F.col("line").alias("value")), folder + "/lines", batch_id, "text")
+            text = F.concat(F.lit("(null,"), F.col("line"), F.lit(")")) if pair else F.col("line")
+            publish_batch_once(rows.select(text.alias("value")), folder + "/lines", batch_id, "text")
             publish_batch_once(rows, folder + "/index", batch_id, "parquet")
         finally:
             rows.unpersist()
@@ -72,10 +73,15 @@ def enrich_stream(raw: DataFrame, model_path: str, folder: str, checkpoint: str,
 
 
 def scored_stream_movies(save: DataFrame) -> DataFrame:
-    """Distinct save messages decoded, valid and scored (stateless after the de-duplication)."""
-    distinct = save.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
-    decoded = decode_movies(distinct, keep=("partition", "offset"))
-    return score_movies(decoded.where(F.col("ok"))).where(F.col("sentiment_score").isNotNull())
+    """Distinct save messages decoded, valid and scored.
+
+    Decoding and scoring are per-row, so they run before the stateful
+    de-duplication, which then shuffles only the scored fields.
+    """
+    decoded = decode_movies(save.select("partition", "offset", "value"), keep=("partition", "offset"))
+    scored = score_movies(decoded.where(F.col("ok"))).where(F.col("sentiment_score").isNotNull())
+    return scored.select("partition", "offset", "genres", "director", "actors", "year", "score_exact",
+                         "sentiment_score").dropDuplicates(["partition", "offset"])
 
 
 def running_totals(save: DataFrame) -> DataFrame:
