@@ -48,10 +48,15 @@ def is_array_sql(type_sql: str) -> str:
 
 
 def is_string_array_sql(variant_sql: str, path: str) -> str:
-    """An array whose every element is a JSON string (a null element fails)."""
+    """An array whose every element is a JSON string (a null element fails).
+
+    The merged element type of the array is STRING (or VOID when empty or
+    all null), and casting it to ARRAY<STRING> leaves no null element.
+    """
     t = type_of(variant_sql, path)
-    return (f"({is_array_sql(t)} AND forall(variant_get({variant_sql}, '{path}', 'array<variant>'),"
-            f" x -> coalesce(schema_of_variant(x) = 'STRING', false)))")
+    typed = f"variant_get({variant_sql}, '{path}', 'array<string>')"
+    return (f"(coalesce({t} IN ('ARRAY<STRING>', 'ARRAY<VOID>'), false)"
+            f" AND size(array_compact({typed})) = size({typed}))")
 
 
 def payload_kind_sql(value_col: str = "value") -> str:

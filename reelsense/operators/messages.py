@@ -26,12 +26,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _field_checks(v: str) -> dict[str, str]:
-    """SQL predicate per movie field of the enriched (save topic) format."""
-    def t(path: str) -> str:
-        return J.type_of(v, path)
-
-    review_ok = (
+def _reviews_check(v: str) -> str:
+    """Every element of ``reviews`` is an object with title string, score number, content string, sentiment 0/1."""
+    element_ok = (
         "r -> coalesce(schema_of_variant(r) LIKE 'OBJECT%', false)"
         f" AND {J.is_string_sql(J.type_of('r', '$.title'))}"
         f" AND {J.is_number_sql(J.type_of('r', '$.score'))}"
@@ -39,6 +36,15 @@ def _field_checks(v: str) -> dict[str, str]:
         f" AND {J.is_integer_sql(J.type_of('r', '$.sentiment'))}"
         " AND coalesce(variant_get(r, '$.sentiment', 'bigint') IN (0, 1), false)"
     )
+    t = J.type_of(v, "$.reviews")
+    return f"({J.is_array_sql(t)} AND forall(variant_get({v}, '$.reviews', 'array<variant>'), {element_ok}))"
+
+
+def _field_checks(v: str) -> dict[str, str]:
+    """SQL predicate per movie field of the enriched (save topic) format."""
+    def t(path: str) -> str:
+        return J.type_of(v, path)
+
     return {
         "budget": J.is_integer_sql(t("$.budget")),
         "gross": J.is_integer_sql(t("$.gross")),
@@ -48,8 +54,7 @@ def _field_checks(v: str) -> dict[str, str]:
         "year": f"({J.is_integer_sql(t('$.year'))} AND try_variant_get({v}, '$.year', 'int') IS NOT NULL)",
         "director": f"coalesce({t('$.director')} IN ('STRING', 'VOID'), true)",
         "actors": J.is_string_array_sql(v, "$.actors"),
-        "reviews": (f"({J.is_array_sql(t('$.reviews'))} AND "
-                    f"forall(variant_get({v}, '$.reviews', 'array<variant>'), {review_ok}))"),
+        "reviews": _reviews_check(v),
     }
 
 
