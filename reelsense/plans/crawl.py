@@ -250,8 +250,9 @@ BUDGET_HEAD_SQL = BUDGET_ROWS_SQL + """
 SELECT row_pos, page_url, name, budget, gross FROM budget_rows WHERE row_pos < 5000 AND valid
 """
 
-SEARCH_FIRST_HIT_SQL = r"""
-WITH latest AS (
+# Latest film pages and the first hit of every good search page.
+SEARCH_HITS_SQL = r"""
+film_latest AS (
     SELECT url, arg_max(status, fetched_at) AS status, arg_max(html, fetched_at) AS html
     FROM film_pages GROUP BY url
 ),
@@ -259,15 +260,35 @@ firsts AS (
     SELECT url, list_filter(regexp_extract_all(html, '(?is)<td\b[^>]*>.*?</td>', 0),
         lambda c: regexp_matches(regexp_extract(c, '(?is)^<td\b[^>]*?\bclass\s*=\s*["'']([^"'']*)["'']', 1),
                                  '(^|\s)result_text(\s|$)'))[1] AS cell
-    FROM latest WHERE starts_with(url, 'http://films.example/find?') AND status = 200
+    FROM film_latest WHERE starts_with(url, 'http://films.example/find?') AND status = 200
 ),
 tags AS (
     SELECT url, cell, regexp_extract(cell, '(?is)<a\b[^>]*>', 0) AS a_tag FROM firsts
 ),
-hits AS (
+hit_texts AS (
     SELECT url, CASE WHEN cell IS NOT NULL AND a_tag <> '' AND regexp_matches(a_tag, '(?is)\bhref\s*=')
         THEN """ + _text_sql("regexp_extract(a_tag, '(?is)\\bhref\\s*=\\s*\"([^\"]*)\"', 1)") + r""" END AS hit
     FROM tags
+),
+hits AS (
+    SELECT url, hit, CASE WHEN hit IS NOT NULL THEN split_part(hit, '/', 3) END AS title_id FROM hit_texts
+)
+"""
+
+SEARCH_FIRST_HIT_SQL = "WITH " + SEARCH_HITS_SQL + "SELECT url, hit, title_id FROM hits"
+
+CRAWL_URLS_SQL = BUDGET_ROWS_SQL + "," + SEARCH_HITS_SQL + r""",
+names AS (
+    SELECT DISTINCT name FROM budget_rows WHERE valid
+),
+searches AS (
+    SELECT name, 'http://films.example/find?ref_=nv_sr_fn&q='
+        || replace(replace(replace(url_encode(name), '%20', '+'), '%2A', '*'), '~', '%7E') || '&s=tt' AS search_url
+    FROM names
 )
-SELECT url, hit, CASE WHEN hit IS NOT NULL THEN split_part(hit, '/', 3) END AS title_id FROM hits
+SELECT s.name, s.search_url,
+    CASE WHEN h.hit IS NOT NULL THEN 'http://films.example' || h.hit END AS title_url,
+    CASE WHEN h.hit IS NOT NULL THEN 'http://films.example/title/' || h.title_id || '/reviews?ref_=tt_urv' END
+        AS reviews_url
+FROM searches s LEFT JOIN hits h ON s.search_url = h.url
 """

@@ -44,8 +44,9 @@ def tokens(text: Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_
     raw = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     if not stop_words:
         return raw
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(raw, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(stop_words))
+    # A long IN list becomes a hash-set lookup (InSet) in the optimiser.
+    return F.filter(raw, lambda t: ~t.isin(*stop))
 
 
 def document_frequencies(train_tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:

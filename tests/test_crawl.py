@@ -17,6 +17,7 @@ CASES = [
     (C.budget_rows, C.BUDGET_ROWS_RESULT_SQL),
     (C.budget_head, C.BUDGET_HEAD_SQL),
     (C.search_first_hit, C.SEARCH_FIRST_HIT_SQL),
+    (C.crawl_urls, C.CRAWL_URLS_SQL),
 ]
 
 
