@@ -23,13 +23,16 @@ ROWS_PER_CHUNK = 1 << 16
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """One row per url: the latest fetch's status, fetched_at and html, with the number of distinct fetches.
 
-    Copies of a fetch share url and fetched_at.  ``max`` over a struct led
-    by fetched_at picks the latest fetch; each task keeps one candidate per
-    url before the shuffle.
+    Copies of a fetch share url and fetched_at.  ``max`` over a struct led by
+    fetched_at picks the latest fetch and each task keeps one candidate per
+    url before the shuffle; distinct fetches are counted from (url,
+    fetched_at) pairs, so a url fetched very often never gathers its fetch
+    times in one place.
     """
-    latest = F.max(F.struct("fetched_at", "status", "html"))
-    return (pages.groupBy("url")
-            .agg(latest.alias("__l"), F.size(F.collect_set("fetched_at")).cast("long").alias("fetches"))
+    latest = (pages.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "html")).alias("__l")))
+    fetches = (pages.select("url", "fetched_at").distinct()
+               .groupBy("url").agg(F.count(F.lit(1)).alias("fetches")))
+    return (latest.join(fetches, "url")
             .select("url", F.col("__l.status").alias("status"), F.col("__l.fetched_at").alias("fetched_at"),
                     F.col("__l.html").alias("html"), "fetches", (F.col("__l.status") == 200).alias("ok")))
 

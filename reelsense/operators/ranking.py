@@ -21,21 +21,21 @@ def top_k(means: DataFrame, k: int = 10, key_col: str = "key", score_col: str =
 def rank_within_dimension(means: DataFrame, score_col: str = "avg_score") -> DataFrame:
     """Adds ``rank``: 1, 2, ... within each dimension by score descending, then key.
 
-    Years order numerically, other keys by code point.  Truncated means take
-    only a few values, so the rows are numbered within each (dimension,
-    score) bucket and shifted by the sizes of the better buckets.  The bucket
-    table has one row per (dimension, score value); scores are whole numbers
-    from 0 to 10, so it holds at most 44 rows and is broadcast.
+    Years order numerically, other keys by code point.  Rows are
+    range-partitioned in rank order and checkpointed (so the sampled range
+    bounds cannot change if a task is recomputed); each range is numbered by
+    its own task and shifted by the sizes of the ranges before it.  No task
+    ever holds a whole dimension or a whole score bucket.
     """
-    sort_key = F.when(F.col("dimension") == "year", F.col("key").cast("long"))
-    keyed = means.withColumn("__num", sort_key)
-    buckets = (keyed.groupBy("dimension", score_col).agg(F.count(F.lit(1)).alias("__size"))
-               .withColumn("__offset", F.coalesce(F.sum("__size").over(
-                   Window.partitionBy("dimension").orderBy(F.col(score_col).desc())
-                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("__size"))
-    in_bucket = F.row_number().over(
-        Window.partitionBy("dimension", score_col).orderBy(F.col("__num").asc_nulls_last(), F.col("key")))
-    return (keyed.join(F.broadcast(buckets), ["dimension", score_col])
-            .withColumn("rank", (F.col("__offset") + in_bucket).cast("int"))
-            .drop("__num", "__offset"))
+    from reelsense.operators.indexing import global_index
+    from reelsense.session import materialize
+
+    keyed = means.withColumn("__num", F.when(F.col("dimension") == "year", F.col("key").cast("long")))
+    order = [F.col("dimension").asc(), F.col(score_col).desc(), F.col("__num").asc_nulls_last(), F.col("key").asc()]
+    ranged = materialize(keyed.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    indexed = global_index(ranged, "__part", order, "__idx")
+    # One row per dimension: at most four rows, broadcast.
+    starts = indexed.groupBy("dimension").agg(F.min("__idx").alias("__start"))
+    return (indexed.join(F.broadcast(starts), "dimension")
+            .withColumn("rank", (F.col("__idx") - F.col("__start") + 1).cast("int"))
+            .drop("__num", "__part", "__idx", "__start"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators.messages import decode_movies
@@ -61,15 +61,22 @@ def reclassify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per archive batch folder: its lines, and how many repeat a line of a folder with smaller millis."""
+    """Per archive batch folder: its lines, and how many repeat a line of a folder with smaller millis.
+
+    Lines are first counted per (folder, line), then each line's earliest
+    folder is found by a partial aggregate and joined back, so a line text
+    repeated across the whole archive never lands in one task.
+    """
     lines = read_table(spark, data_dir, "archive_lines")
     folder = F.substring_index(F.col("path"), "/part-", 1)
-    keyed = lines.select(folder.alias("folder"), "line") \
-        .withColumn("millis", F.regexp_extract("folder", r"save-(\d+)\.txt", 1).try_cast("bigint"))
-    first = F.min("millis").over(Window.partitionBy("line"))
-    flagged = keyed.withColumn("__repeat", (first < F.col("millis")).cast("long"))
+    per_folder = (lines.select(folder.alias("folder"), "line")
+                  .withColumn("millis", F.regexp_extract("folder", r"save-(\d+)\.txt", 1).try_cast("bigint"))
+                  .groupBy("folder", "millis", "line").agg(F.count(F.lit(1)).alias("__n")))
+    first = per_folder.groupBy("line").agg(F.min("millis").alias("__first"))
+    flagged = per_folder.join(first, "line").withColumn(
+        "__repeat", F.when(F.col("__first") < F.col("millis"), F.col("__n")).otherwise(F.lit(0)))
     return (flagged.groupBy("folder", "millis")
-            .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("__repeat"), F.lit(0)).cast("long").alias("repeated")))
+            .agg(F.sum("__n").cast("long").alias("lines"), F.sum("__repeat").cast("long").alias("repeated")))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

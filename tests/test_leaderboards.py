@@ -69,3 +69,24 @@ def test_approximations_within_bounds(spark, data_root):
             hi = sum(1 for x in scores if x <= got)
             tol = max(1, math.ceil(0.01 * n))
             assert lo - tol <= rank_exact <= hi + tol
+
+
+def test_rank_within_dimension_brute_force(spark):
+    """Ranks over many range partitions equal a sort done in Python."""
+    import random
+
+    from reelsense.operators.ranking import rank_within_dimension
+
+    rnd = random.Random(7)
+    rows = [(d, (str(rnd.randint(1900, 2030)) if d == "year" else f"k{rnd.randint(0, 10**6)}"), rnd.randint(0, 10))
+            for d in ("genre", "actor", "year") for _ in range(3000)]
+    rows = list({(d, k): (d, k, a) for d, k, a in rows}.values())
+    df = spark.createDataFrame(rows, "dimension string, key string, avg_score int").repartition(7)
+    got = {(r.dimension, r.key): r.rank for r in rank_within_dimension(df).collect()}
+    want = {}
+    for d in ("genre", "actor", "year"):
+        ordered = sorted((r for r in rows if r[0] == d),
+                         key=lambda r: (-r[2], int(r[1]) if d == "year" else 0, r[1]))
+        for i, r in enumerate(ordered):
+            want[(d, r[1])] = i + 1
+    assert got == want
