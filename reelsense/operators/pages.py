@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsense.functions import html as H
+from reelsense.functions.fields import (clean_actor, clean_name, clean_title, parse_dollars, parse_movie_rating,
+                                       parse_review_rating, parse_year, title_id)
 from reelsense.functions.html import review_candidates, title_page_fields
 from reelsense.functions.tasks import ship_with_tasks
 from reelsense.operators.indexing import global_index
 
 FILM_SITE = "http://films.example"
-ROWS_PER_CHUNK = 1 << 16
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -62,15 +63,12 @@ def budget_rows(latest_budget_pages: DataFrame) -> DataFrame:
     def cell(k: int) -> Column:
         return F.get(F.col("__cells"), F.col("__i") * 6 + (k - 1))
 
-    def money(k: int) -> Column:
-        return F.col(f"__money{k}").try_cast("bigint")
-
     parsed = rows.select(
         "page_url", "__page_no", "__i",
-        H.trim_unicode(H.text_of(cell(3))).alias("name"),
-        F.translate(H.text_of(cell(4)), "$,", "").alias("__money4"),
-        F.translate(H.text_of(cell(6)), "$,", "").alias("__money6"),
-    ).withColumn("__budget", money(4)).withColumn("__gross", money(6))
+        clean_name(H.text_of(cell(3))).alias("name"),
+        parse_dollars(H.text_of(cell(4))).alias("__budget"),
+        parse_dollars(H.text_of(cell(6))).alias("__gross"),
+    )
     valid = F.col("__budget").isNotNull() & F.col("__gross").isNotNull()
     numbered = global_index(parsed, "__page_no", [F.col("__i")], "row_pos")
     return numbered.select(
@@ -83,7 +81,7 @@ def search_hits(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFram
     """``url, hit, title_id`` for every search page whose latest fetch is good."""
     pages = latest_film_pages.where(F.col("url").startswith(site + "/find?") & (F.col("status") == 200))
     hit = H.first_result_href(F.col("html"))
-    return pages.select("url", hit.alias("hit")).withColumn("title_id", F.get(F.split("hit", "/"), 2))
+    return pages.select("url", hit.alias("hit")).withColumn("title_id", title_id(F.col("hit")))
 
 
 def search_url(name: Column, site: str = FILM_SITE) -> Column:
@@ -144,17 +142,14 @@ def title_pages(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFram
     pattern = "^" + site.replace(".", r"\.") + r"/title/[^/?]+/\?"
     pages = latest_film_pages.where(F.col("url").rlike(pattern) & (F.col("status") == 200)).select("url", "html")
     raw = pages.mapInArrow(_title_batches, _TITLE_FIELDS)
-    title = F.coalesce(F.expr("substring(title_text, 1, greatest(char_length(title_text) - 7, 0))"), F.lit(""))
-    year_text = F.expr("substring(year_text, 2, char_length(year_text) - 2)")
     return raw.select(
         "url",
-        title.alias("title"),
+        clean_title(F.col("title_text")).alias("title"),
         F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
-        F.coalesce(F.expr("try_cast(rating_text AS DOUBLE)"), F.lit(0.0)).alias("score"),
-        F.coalesce(F.when(F.char_length("year_text") >= 2, year_text).try_cast("int"), F.lit(0)).alias("year"),
-        F.coalesce(H.trim_unicode(F.col("director_text")), F.lit("")).alias("director"),
-        F.transform(F.coalesce("actors", F.array().cast("array<string>")),
-                    lambda a: F.replace(H.trim_unicode(a), F.lit(","), F.lit(""))).alias("actors"),
+        parse_movie_rating(F.col("rating_text")).alias("score"),
+        parse_year(F.col("year_text")).alias("year"),
+        F.coalesce(clean_name(F.col("director_text")), F.lit("")).alias("director"),
+        F.transform(F.coalesce("actors", F.array().cast("array<string>")), clean_actor).alias("actors"),
     )
 
 
@@ -163,11 +158,10 @@ def review_pages(latest_film_pages: DataFrame) -> DataFrame:
     pages = latest_film_pages.where(F.col("url").endswith("/reviews?ref_=tt_urv") & (F.col("status") == 200)) \
         .select("url", "html")
     raw = pages.mapInArrow(_review_batches, _REVIEW_FIELDS)
-    rated = F.filter("candidates", lambda c: F.substring_index(c["alt"], "/", 1).try_cast("double").isNotNull())
+    rated = F.filter("candidates", lambda c: parse_review_rating(c["alt"]).isNotNull())
     return raw.select("url", F.posexplode(rated).alias("review_pos", "r")).select(
         "url", F.col("review_pos").cast("int").alias("review_pos"), F.col("r.title").alias("title"),
-        F.substring_index(F.col("r.alt"), "/", 1).try_cast("double").alias("score"),
-        F.col("r.content").alias("content"))
+        parse_review_rating(F.col("r.alt")).alias("score"), F.col("r.content").alias("content"))
 
 
 ship_with_tasks(__name__)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsense.functions.fields import encode_label
+
 # /corpus/SPLIT/LABEL/NAME with NAME directly in the folder, ending .txt, not hidden.
 DOCUMENT_PATH = r"^/corpus/(train|test)/(pos|neg)/([^/]+)$"
 
@@ -22,7 +24,7 @@ def corpus_documents(files: DataFrame) -> DataFrame:
         "path",
         F.regexp_extract("path", DOCUMENT_PATH, 1).alias("split"),
         label.alias("label"),
-        F.when(label == "neg", 0).otherwise(1).cast("int").alias("y"),
+        encode_label(label).alias("y"),
         "text",
     )
 

@@ -8,8 +8,6 @@ weight for a term is ``count * idf`` divided by the document's L2 norm.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +71,3 @@ def tfidf_weights(doc_tokens: DataFrame, vocabulary: DataFrame, key: str = "path
         .withColumn("__raw", F.col("__tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("__raw") * F.col("__raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("__raw") / norm).alias("weight"))
-
-
-def smoothed_idf(n_docs: int, df: int) -> float:
-    return math.log((1 + n_docs) / (1 + df)) + 1.0

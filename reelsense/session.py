@@ -8,7 +8,6 @@ storage; only a local-mode session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,15 +83,6 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so it works on any file system."""
     jvm = spark.sparkContext._jvm
@@ -101,12 +91,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(hconf).exists(jpath)
 
 
-def ensure_parent(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp.rstrip("/")) or ".", exist_ok=True)
-
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

@@ -7,6 +7,7 @@ retried or repeated job never mixes its files with an earlier run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -24,6 +25,16 @@ def publish_messages(df: DataFrame, folder: str, value_col: str = "value") -> No
     df.select(value_col).write.mode("errorifexists").text(folder.rstrip("/") + "/batch_id=0")
 
 
+def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "value") -> None:
+    """Publish one keyless message per row to a Kafka topic with ``acks=all``.
+
+    Needs Spark's Kafka connector on the class path.
+    """
+    (df.select(F.col(value_col).cast("string").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("kafka.acks", "all")
+     .option("topic", topic).save())
+
+
 def publish_by_topic(df: DataFrame, folder: str, topic_col: str = "topic", value_col: str = "snapshot") -> None:
     """Publish rows to per-topic folders ``<folder>/topic=<name>/``."""
     (df.select(topic_col, value_col).write.mode("errorifexists")
