@@ -24,10 +24,21 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _documents(read_table(spark, data_dir, "corpus_files"))
 
 
-def corpus_key(data_dir: str) -> str:
-    """Identity of a corpus for the model store: its table path."""
-    return os.path.abspath(table_path(data_dir, "corpus_files")) if "://" not in data_dir \
-        else table_path(data_dir, "corpus_files")
+def corpus_key(spark: SparkSession, data_dir: str) -> str:
+    """Identity of a corpus version for the model store: its table path, size, file count and change time.
+
+    A corpus rewritten in place gets a new key, so a stale model is never
+    reused for it.
+    """
+    path = table_path(data_dir, "corpus_files")
+    if "://" not in path:
+        path = os.path.abspath(path)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jpath)
+    changed = fs.getFileStatus(jpath).getModificationTime()
+    return f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}"
 
 
 def train_model(spark: SparkSession, data_dir: str, c: float = 1.0):
@@ -37,7 +48,7 @@ def train_model(spark: SparkSession, data_dir: str, c: float = 1.0):
 
 def sentiment_model(spark: SparkSession, data_dir: str):
     """The saved classifier of this corpus, trained and saved on first use."""
-    return M.current_model(spark, corpus_key(data_dir), lambda: train_model(spark, data_dir))
+    return M.current_model(spark, corpus_key(spark, data_dir), lambda: train_model(spark, data_dir))
 
 
 # --- jobs -------------------------------------------------------------------
@@ -96,7 +107,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_model(spark, data_dir)
     run = new_run_dir(spark, "train_sentiment_model")
     M.save(model, run + "/model")
-    M.publish_current(spark, model, corpus_key(data_dir))
+    M.publish_current(spark, model, corpus_key(spark, data_dir))
     counts = docs.agg(F.sum((F.col("split") == "train").cast("long")).alias("train_docs"),
                       F.sum((F.col("split") == "test").cast("long")).alias("test_docs"))
     acc = M.accuracy(model, docs.where(F.col("split") == "test").select("text", "y")).select("accuracy")

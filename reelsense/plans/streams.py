@@ -49,7 +49,7 @@ def stream_enrich_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed enrichment of the raw topic with the saved classifier, read back from its published batches."""
     sentiment_model(spark, data_dir)
     run = new_run_dir(spark, "stream_enrich_raw")
-    _await(S.enrich_stream(topic_stream(spark, data_dir, "raw"), M.model_path(spark, corpus_key(data_dir)),
+    _await(S.enrich_stream(topic_stream(spark, data_dir, "raw"), M.model_path(spark, corpus_key(spark, data_dir)),
                            run + "/out", run + "/checkpoint", trigger=DRAIN))
     return published_batches(spark, run + "/out/index", "parquet").select("partition", "offset", "item", "value")
 

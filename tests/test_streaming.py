@@ -117,7 +117,7 @@ def test_enrich_stream_equals_batch(spark, data_root, tmp_path):
     from reelsense.sentiment import model as M
     d = f"{data_root}/sf0.01"
     sentiment_model(spark, d)
-    path = M.model_path(spark, corpus_key(d))
+    path = M.model_path(spark, corpus_key(spark, d))
     work = str(tmp_path)
     paths = _split_topic(f"{d}/raw_messages.parquet", work, "raw_messages", 4)
     _reveal(paths, 2)
