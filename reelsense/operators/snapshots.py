@@ -72,25 +72,39 @@ def global_from_totals(state: DataFrame) -> DataFrame:
                     F.floor(F.col("__t") / F.col("movies")).cast("int").alias("sentiment_avg")))
 
 
+TOPIC_OF_DIMENSION = {"genre": "genre", "director": "director", "actor": "actors", "year": "years"}
+
+
 def snapshots_from_totals(state: DataFrame, k: int = 10) -> DataFrame:
-    """The five snapshots from running totals, formed as ``leaderboard_snapshots`` forms them."""
-    means = means_from_totals(state)
+    """The five snapshots from (dimension, key, movies, total) rows, in one plan.
 
-    def dim(name: str) -> DataFrame:
-        return means.where(F.col("dimension") == name)
+    Genre keeps every key; director, actor and year keep their top ``k`` by
+    truncated mean, ties by key (years numerically).  ``row_number() <= k``
+    per dimension runs as a partial group limit before the shuffle, so no
+    task sorts a whole dimension.  All entries are then folded per topic by
+    one aggregate.
+    """
+    from pyspark.sql import Window
 
-    years = dim("year").withColumn("key", F.col("key").cast("int"))
+    means = means_from_totals(state)
+    topic = F.create_map(*[F.lit(x) for pair in TOPIC_OF_DIMENSION.items() for x in pair])[F.col("dimension")]
+    genre = means.where(F.col("dimension") == "genre").select(topic.alias("topic"), "key", "avg_score")
+    order = Window.partitionBy("dimension").orderBy(
+        F.col("avg_score").desc(), F.when(F.col("dimension") == "year", F.col("key").cast("long")).asc_nulls_last(),
+        F.col("key").asc())
+    ranked = (means.where(F.col("dimension").isin("director", "actor", "year"))
+              .withColumn("__rn", F.row_number().over(order))
+              .where(F.col("__rn") <= k)
+              .select(topic.alias("topic"), "key", "avg_score"))
     g = global_from_totals(state)
-    score = encode_snapshot(
-        g.select(F.inline(F.array(
-            F.struct(F.lit("score").alias("key"), F.col("score_avg").alias("avg_score")),
-            F.struct(F.lit("sentiment").alias("key"), F.col("sentiment_avg").alias("avg_score"))))),
-        "score")
-    return (encode_snapshot(dim("genre"), "genre")
-            .unionByName(encode_snapshot(top_k(dim("director"), k), "director"))
-            .unionByName(encode_snapshot(top_k(dim("actor"), k), "actors"))
-            .unionByName(encode_snapshot(top_k(years, k), "years"))
-            .unionByName(score))
+    score = g.select(F.lit("score").alias("topic"), F.inline(F.array(
+        F.struct(F.lit("score").alias("key"), F.col("score_avg").alias("avg_score")),
+        F.struct(F.lit("sentiment").alias("key"), F.col("sentiment_avg").alias("avg_score")))))
+    entries = genre.unionByName(ranked).unionByName(score)
+    return (entries.groupBy("topic")
+            .agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
+                F.struct(F.col("key").cast("string").alias("k"), F.col("avg_score").cast("int").alias("v"))))))
+                 .alias("snapshot")))
 
 
 def latest_snapshots(history: DataFrame) -> DataFrame:

@@ -104,10 +104,10 @@ def leaderboard_stream(save: DataFrame, folder: str, checkpoint: str, k: int = 1
     from reelsense.operators.snapshots import snapshots_from_totals
 
     def write(state: DataFrame, batch_id: int) -> None:
+        # Batches run only when rows arrived.  Writing the state fills the
+        # cache, so the snapshots read it instead of recomputing the stream.
         state.persist()
         try:
-            if state.isEmpty():
-                return
             publish_batch_once(state, folder + "/state", batch_id, "parquet")
             publish_batch_once(snapshots_from_totals(state, k), folder + "/snapshots", batch_id, "parquet")
         finally:
