@@ -196,6 +196,30 @@ def movie_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.select("row_pos", encode_raw_movie(movies).alias("value"))
 
 
+def page_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry behaviour of the crawler per fetched url of both sites.
+
+    ``fetches`` counts distinct fetches, ``failed`` those answered with a
+    status other than 200; ``recovered`` is true when the url failed before
+    and its latest fetch is good.  Copies of a fetch count once.
+    """
+    def one(name: str, site: str) -> DataFrame:
+        return read_table(spark, data_dir, name).select(F.lit(site).alias("site"), "url", "fetched_at", "status")
+
+    fetches = one("budget_pages", "budgets").unionByName(one("film_pages", "films")) \
+        .dropDuplicates(["site", "url", "fetched_at"])
+    per_url = fetches.groupBy("site", "url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum((F.col("status") != 200).cast("long")).alias("failed"),
+        F.max(F.struct("fetched_at", "status")).alias("__l"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"))
+    return per_url.select(
+        "site", "url", "fetches", "failed",
+        ((F.col("failed") > 0) & (F.col("__l.status") == 200)).alias("recovered"),
+        F.col("__l.status").alias("last_status"), "first_fetch", "last_fetch")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 # HTML text of a fragment column: tags removed, the entities the crawl uses decoded.
@@ -292,3 +316,15 @@ SELECT s.name, s.search_url,
         AS reviews_url
 FROM searches s LEFT JOIN hits h ON s.search_url = h.url
 """
+
+PAGE_FETCH_RETRIES_SQL = """
+WITH f AS (
+    SELECT DISTINCT 'budgets' AS site, url, fetched_at, status FROM budget_pages
+    UNION ALL
+    SELECT DISTINCT 'films' AS site, url, fetched_at, status FROM film_pages
+)
+SELECT site, url, count(*) AS fetches, CAST(sum(CASE WHEN status <> 200 THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+       sum(CASE WHEN status <> 200 THEN 1 ELSE 0 END) > 0 AND arg_max(status, fetched_at) = 200 AS recovered,
+       arg_max(status, fetched_at) AS last_status, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM f GROUP BY site, url
+"""

@@ -18,6 +18,7 @@ CASES = [
     (C.budget_head, C.BUDGET_HEAD_SQL),
     (C.search_first_hit, C.SEARCH_FIRST_HIT_SQL),
     (C.crawl_urls, C.CRAWL_URLS_SQL),
+    (C.page_fetch_retries, C.PAGE_FETCH_RETRIES_SQL),
 ]
 
 
