@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +124,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     test = documents(spark, data_dir).where(F.col("split") == "test").select("path", "text", "y")
     before = M.classify(model, test).select("path", F.col("sentiment").alias("__before"))
     other = spark.newSession()
-    loaded = M.load(run + "/model")
+    loaded = PipelineModel.read().session(other).load(run + "/model")
     test_other = other.read.parquet(table_path(data_dir, "corpus_files"))
     after = M.classify(loaded, _documents(test_other).where(F.col("split") == "test").select("path", "text", "y"))
     after_rows = after.select("path", F.col("sentiment").alias("__after"))
