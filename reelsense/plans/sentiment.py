@@ -197,14 +197,14 @@ def sentiment_model_selection(spark: SparkSession, data_dir: str, grid=C_GRID, f
             data.unpersist()
             held.unpersist()
 
-    cv_scores = {c: [] for c in grid}
-    for fold in range(folds):
-        fit_part = train_docs.where(F.col("__fold") != fold).select("text", "y")
-        held_out = train_docs.where(F.col("__fold") == fold).select("text", "y")
-        for c, acc in evaluate(fit_part, held_out).items():
-            if acc is not None:
-                cv_scores[c].append(acc)
-    test_acc = evaluate(train_docs.select("text", "y"), test_docs)
+    splits = [(train_docs.where(F.col("__fold") != fold).select("text", "y"),
+               train_docs.where(F.col("__fold") == fold).select("text", "y")) for fold in range(folds)]
+    splits.append((train_docs.select("text", "y"), test_docs))
+    # Folds are independent: their fits run as concurrent jobs as well.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism // 2)) as pool:
+        results = list(pool.map(lambda split: evaluate(*split), splits))
+    test_acc = results.pop()
+    cv_scores = {c: [r[c] for r in results if r[c] is not None] for c in grid}
     rows = [(float(c), float(np.mean(cv_scores[c])) if cv_scores[c] else None, test_acc[c]) for c in grid]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -1.0, -r[0]))
     out = [(c, cv, c == best[0], t) for c, cv, t in rows]
