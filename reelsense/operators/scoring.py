@@ -22,8 +22,3 @@ def score_movies(movies: DataFrame, reviews_col: str = "reviews") -> DataFrame:
                         F.when(F.col("__n") > 0, F.expr("(10 * positives) DIV __n")).cast("long"))
             .withColumn("reviews_count", F.col("__n"))
             .drop("__n"))
-
-
-def scored_movies(decoded: DataFrame) -> DataFrame:
-    """Valid movies with a non-null sentiment score: the input of every aggregate."""
-    return score_movies(decoded.where(F.col("ok"))).where(F.col("sentiment_score").isNotNull())

@@ -10,21 +10,6 @@ from reelsense.operators.ranking import top_k
 SNAPSHOT_TOPICS = ("genre", "director", "actors", "years", "score")
 
 
-def encode_snapshot(rows: DataFrame, topic: str, key_col: str = "key", value_col: str = "avg_score") -> DataFrame:
-    """One row ``(topic, snapshot)`` folding ``(key, value)`` rows into a JSON object.
-
-    Keys are unique per result, so the map has no repeated key.  No row when
-    the result is empty.  The fold holds one snapshot in one row, which is
-    why only bounded results (all genres, top tens, two global values) are
-    encoded.
-    """
-    entries = F.collect_list(F.struct(F.col(key_col).cast("string").alias("k"), F.col(value_col).cast("int").alias("v")))
-    return (rows.agg(entries.alias("__e"))
-            .where(F.size("__e") > 0)
-            .select(F.lit(topic).alias("topic"),
-                    F.to_json(F.map_from_entries(F.array_sort("__e"))).alias("snapshot")))
-
-
 def leaderboard_snapshots(movies: DataFrame, k: int = 10) -> DataFrame:
     """The five snapshots from scored movies: every genre, top k directors, actors and years, and the global pair.
 
