@@ -23,6 +23,9 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Checkpoints that cut lineage inside a job are removed once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (every message key seen, every leaderboard key) lives off-heap in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
