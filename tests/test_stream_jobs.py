@@ -21,7 +21,9 @@ def _rows(df):
     return sorted(map(tuple, df.collect()))
 
 
-def test_leaderboards_and_history(spark, d):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leaderboards_and_history(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     got = {r.topic: json.loads(r.snapshot) for r in ST.stream_leaderboards(spark, d).collect()}
     want = {r.topic: json.loads(r.snapshot) for r in L.save_topic_leaderboards(spark, d).collect()}
     assert got == want
