@@ -117,6 +117,16 @@ def genre_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return truncated_mean_by_key(pairs, keys=("genre", "year"))
 
 
+def director_year_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated mean score per (director, year) for known years, to follow how a director is received over time.
+
+    Directors as in ``director_sentiment`` ('' counts, null does not); years as in ``year_sentiment``.
+    """
+    movies = scored_save_movies(spark, data_dir).where((F.col("year") > 0) & F.col("director").isNotNull())
+    pairs = movies.select("director", "year", F.col("sentiment_score").alias("score"))
+    return truncated_mean_by_key(pairs, keys=("director", "year"))
+
+
 def genre_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget and gross totals per genre beside the genre's truncated mean score."""
     movies = scored_save_movies(spark, data_dir)
@@ -346,6 +356,12 @@ SELECT g AS genre, year, count(*) AS movies, CAST(sum(sentiment_score) AS BIGINT
 FROM movies, unnest(genres) AS u(g) WHERE year > 0 GROUP BY g, year
 """
 
+DIRECTOR_YEAR_SENTIMENT_SQL = "WITH " + SCORED_SAVE_MOVIES_SQL + """
+SELECT director, year, count(*) AS movies, CAST(sum(sentiment_score) AS BIGINT) AS total,
+       CAST(sum(sentiment_score) // count(*) AS INTEGER) AS avg_score
+FROM movies WHERE year > 0 AND director IS NOT NULL GROUP BY director, year
+"""
+
 GENRE_BOX_OFFICE_SQL = "WITH " + SCORED_SAVE_MOVIES_SQL + """
 SELECT g AS genre, count(*) AS movies, CAST(sum(budget) AS DECIMAL(38, 0)) AS budget_total,
        CAST(sum(gross) AS DECIMAL(38, 0)) AS gross_total,

@@ -22,6 +22,7 @@ CASES = [
     (L.snapshot_decode, L.SNAPSHOT_DECODE_SQL, ()),
     (L.genre_year_sentiment, L.GENRE_YEAR_SENTIMENT_SQL, ()),
     (L.genre_box_office, L.GENRE_BOX_OFFICE_SQL, ()),
+    (L.director_year_sentiment, L.DIRECTOR_YEAR_SENTIMENT_SQL, ()),
     (L.repeated_titles, L.REPEATED_TITLES_SQL, ()),
     (L.movie_decode, L.MOVIE_DECODE_SQL, ()),
     (L.review_rating_sentiment, L.REVIEW_RATING_SENTIMENT_SQL, ()),
