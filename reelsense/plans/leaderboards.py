@@ -162,15 +162,13 @@ def actor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01)
 
     Counts combine per task before the shuffle, so each task holds one
     counter per actor it saw and the reducers spill when needed; the total T
-    is an ungrouped sum joined back as a single row.
+    is an ungrouped sum used as a scalar subquery.
     """
     movies = scored_save_movies(spark, data_dir)
     counts = (movies.select(F.explode("actors").alias("actor"))
               .groupBy("actor").agg(F.count(F.lit(1)).alias("count")))
-    total = counts.agg(F.sum("count").alias("__t"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("count") >= F.col("__t") * F.lit(share))
-            .select("actor", "count"))
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= total * F.lit(share)).select("actor", "count")
 
 
 def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,9 @@ def fetch_with_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = _fetched_movies(spark, data_dir)
     crawl = crawl.withColumn("__value", encode_raw_movie(crawl))
     crawl = global_index(crawl, F.floor(F.col("row_pos") / ROWS_PER_CHUNK), [F.col("row_pos")], "__i")
-    n_dump = dump_rows.agg(F.count(F.lit(1)).alias("__n"))
-    crawl_rows = crawl.crossJoin(F.broadcast(n_dump)).select(
-        (F.col("__n") + F.col("__i")).alias("seq"), F.lit("crawl").alias("source"),
+    n_dump = dump_rows.agg(F.count(F.lit(1))).scalar()
+    crawl_rows = crawl.select(
+        (n_dump + F.col("__i")).alias("seq"), F.lit("crawl").alias("source"),
         F.col("row_pos").cast("string").alias("ref"),
         *[F.col(c) for c in FIELDS], "__value")
     rows = dump_rows.unionByName(crawl_rows)

@@ -111,9 +111,9 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     M.publish_current(spark, model, corpus_key(spark, data_dir))
     counts = docs.agg(F.sum((F.col("split") == "train").cast("long")).alias("train_docs"),
                       F.sum((F.col("split") == "test").cast("long")).alias("test_docs"))
-    acc = M.accuracy(model, docs.where(F.col("split") == "test").select("text", "y")).select("accuracy")
-    return counts.crossJoin(acc).select(F.coalesce("train_docs", F.lit(0)).alias("train_docs"),
-                                        F.coalesce("test_docs", F.lit(0)).alias("test_docs"), "accuracy")
+    acc = M.accuracy(model, docs.where(F.col("split") == "test").select("text", "y")).select("accuracy").scalar()
+    return counts.select(F.coalesce("train_docs", F.lit(0)).alias("train_docs"),
+                         F.coalesce("test_docs", F.lit(0)).alias("test_docs"), acc.alias("accuracy"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,10 @@ def tokens(text: Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_
 
 def document_frequencies(train_tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``term, df, idf`` over the training documents (every row of the input is one document)."""
-    n_docs = train_tokens.agg(F.count(F.lit(1)).alias("__n"))
+    n_docs = train_tokens.agg(F.count(F.lit(1))).scalar()
     df = (train_tokens.select(F.explode(F.array_distinct(tokens_col)).alias("term"))
           .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    return (df.crossJoin(F.broadcast(n_docs))
-            .select("term", "df",
-                    (F.log((F.lit(1) + F.col("__n")) / (F.lit(1) + F.col("df"))) + F.lit(1.0)).alias("idf")))
+    return df.select("term", "df", (F.log((F.lit(1) + n_docs) / (F.lit(1) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
 
 def tfidf_weights(doc_tokens: DataFrame, vocabulary: DataFrame, key: str = "path",
