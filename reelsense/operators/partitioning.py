@@ -1,0 +1,18 @@
+"""Spreading small inputs before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input with fewer partitions than the cluster runs tasks.
+
+    Parsing JSON or HTML costs far more than moving the row, so a table
+    stored in a few files is spread before it is parsed.  A large input
+    already has one task per file split and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

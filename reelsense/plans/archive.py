@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators.messages import decode_movies
+from reelsense.operators.partitioning import spread
 from reelsense.operators.scoring import score_movies
 from reelsense.operators.snapshots import leaderboard_snapshots
 from reelsense.plans.leaderboards import MOVIES_FROM_MESSAGES_SQL
@@ -23,7 +24,7 @@ def archived_value(line) -> F.Column:
 
 
 def _decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "archive_lines")
+    lines = spread(read_table(spark, data_dir, "archive_lines"))
     return decode_movies(lines.select("path", archived_value(F.col("line")).alias("value"), "line"),
                          keep=("path", "line"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators.messages import MESSAGE_KEY, decode_movies, distinct_messages
+from reelsense.operators.partitioning import spread
 from reelsense.operators.scoring import score_movies
 from reelsense.sources import topic_messages
 
@@ -23,7 +24,7 @@ def decoded_save_messages(spark: SparkSession, data_dir: str, columns: list[str]
 
     ``columns`` limits the decoded fields carried through the de-duplication.
     """
-    rows = topic_messages(spark, data_dir, "save").select("partition", "offset", "ts", "value")
+    rows = spread(topic_messages(spark, data_dir, "save").select("partition", "offset", "ts", "value"))
     decoded = decode_movies(rows, keep=("partition", "offset", "ts"))
     if columns is not None:
         decoded = decoded.select(*MESSAGE_KEY, "ts", *columns)
@@ -32,7 +33,7 @@ def decoded_save_messages(spark: SparkSession, data_dir: str, columns: list[str]
 
 def scored_save_movies(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Valid save-topic movies with their sentiment score, one per message; unscored movies take part in nothing."""
-    rows = topic_messages(spark, data_dir, "save").select("partition", "offset", "ts", "value")
+    rows = spread(topic_messages(spark, data_dir, "save").select("partition", "offset", "ts", "value"))
     decoded = decode_movies(rows, keep=("partition", "offset", "ts")).where(F.col("ok"))
     scored = score_movies(decoded).where(F.col("sentiment_score").isNotNull())
     return distinct_messages(scored.select(*MESSAGE_KEY, "ts", *(columns or SCORED_COLUMNS)))

@@ -40,7 +40,8 @@ def movie_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelsense.operators.scoring import score_movies
     from reelsense.sources import topic_messages
     from reelsense.operators.messages import decode_movies, distinct_messages
-    rows = topic_messages(spark, data_dir, "save").select("partition", "offset", "value")
+    from reelsense.operators.partitioning import spread
+    rows = spread(topic_messages(spark, data_dir, "save").select("partition", "offset", "value"))
     decoded = decode_movies(rows, keep=("partition", "offset")).where(F.col("ok"))
     scored = score_movies(decoded).select("partition", "offset", "title", F.col("reviews_count").alias("reviews"),
                                           "positives", "sentiment_score")
