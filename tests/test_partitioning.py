@@ -1,0 +1,16 @@
+"""Spreading small inputs before parsing."""
+
+from reelsense.operators.partitioning import spread
+
+
+def test_spread_small_input(spark):
+    small = spark.range(100).coalesce(1)
+    target = spark.sparkContext.defaultParallelism
+    spread_df = spread(small)
+    assert spread_df.rdd.getNumPartitions() == target
+    assert sorted(r.id for r in spread_df.collect()) == list(range(100))
+
+
+def test_spread_keeps_large_input(spark):
+    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many
