@@ -107,6 +107,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int")))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The accepted documents with all their columns; of rows that share an id, all or none stay."""
+    scores = score_quality(docs, labels, id_col, text_col)
+    refused = scores.groupBy("doc_id").agg(F.max("predicted").alias("accepted")).where("accepted = 0")
+    packed = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"))
+    return packed.join(refused, packed.id.eqNullSafe(refused.doc_id), "left_anti").select("document.*")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A quarter of all documents, by the checksum of their id, is kept from training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
