@@ -39,7 +39,8 @@ LENGTH = 200
 ANCHOR = 24
 PLACES = LENGTH - ANCHOR + 1  # of an anchor in a window
 SEGMENT = 1 << 20  # windows looked at together; bounds memory for very long texts
-SUFFIXES_PER_TASK = 100_000
+SUFFIXES_PER_TASK = 50_000
+DOCS_PER_RUN = 2_000
 
 _RUN = ("part int, shared array<smallint>, rest array<binary>, left array<binary>, key array<long>, at array<long>, "
         "nearest array<smallint>, farthest array<smallint>")
@@ -86,7 +87,7 @@ def _sorted_runs(parts: int):
     """Makes a task's suffixes into one sorted, front-coded run for each part of the hash range."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
-        for batch in batches:
+        for batch in (whole.slice(low, DOCS_PER_RUN) for whole in batches for low in range(0, len(whole), DOCS_PER_RUN)):
             rows = []
             for key, text, repeated in zip(*(batch.column(c).to_pylist() for c in ("key", "bytes", "anchors"))):
                 at, hashes, first, last = anchors(text)
