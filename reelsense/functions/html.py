@@ -24,7 +24,7 @@ EDGE_SPACE = r"(?U)^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 def unescape(col: Column) -> Column:
     """HTML entities decoded (``&amp;`` to ``&``, ``&nbsp;`` to U+00A0, numeric references)."""
     return F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                           F.lit("unescapeHtml4"), col)
+                           F.lit("unescapeHtml4"), F.replace(col, F.lit("&apos;"), F.lit("'")))
 
 
 def strip_tags(col: Column) -> Column:
@@ -53,7 +53,8 @@ def first_result_href(html: Column, cell_class: str = "result_text") -> Column:
     matching = F.filter(cells, lambda c: F.regexp_extract(c, class_re, 1).rlike(rf"(^|\s){cell_class}(\s|$)"))
     first = F.get(matching, 0)
     a_tag = F.regexp_extract(first, r"(?is)<a\b[^>]*>", 0)
-    href = F.regexp_extract(a_tag, r"(?is)\bhref\s*=\s*\"([^\"]*)\"", 1)
+    value = r"(?is)\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
+    href = F.concat(F.regexp_extract(a_tag, value, 1), F.regexp_extract(a_tag, value, 2))
     has_href = a_tag.rlike(r"(?is)\bhref\s*=")
     return F.when(first.isNotNull() & (a_tag != "") & has_href, unescape(href))
 
@@ -120,7 +121,11 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self._add(Node("#text", data=data))
+        siblings = self.stack[-1].children
+        if siblings and siblings[-1] is self.order[-1] and siblings[-1].tag == "#text":
+            siblings[-1].data += data  # the parser hands over text around a bare "<" in pieces
+        else:
+            self._add(Node("#text", data=data))
 
 
 def parse_tree(html: str | None) -> _TreeBuilder:

@@ -7,15 +7,32 @@ coerce.  These helpers build SQL expressions over a variant column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+END_MARK = "end of message"
+
+
+def parse_sql(col: str) -> str:
+    """SQL giving the variant of a text that is exactly one JSON value; NULL for any other text.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array with an end mark behind it: text after the value then
+    either breaks the array or moves the mark.  Of members with the same name in
+    one object the last counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return (f"""transform(array(try_parse_json(concat('[', {col}, ',"{END_MARK}"]'))), p -> CASE """
+            f"WHEN try_variant_get(p, '$[1]', 'string') = '{END_MARK}' AND variant_get(p, '$[2]') IS NULL "
+            "THEN variant_get(p, '$[0]') END)[0]")
+
+
 def parse(col: str) -> Column:
     """Variant of a JSON text column; null for null, blank or malformed text."""
-    return F.expr(f"try_parse_json({col})")
+    return F.expr(parse_sql(col))
 
 
 def type_of(variant_sql: str, path: str = "$") -> str:
@@ -60,20 +77,16 @@ def is_string_array_sql(variant_sql: str, path: str) -> str:
 
 
 def payload_kind_sql(value_col: str = "value") -> str:
-    """First payload kind that applies: null, blank, malformed, array, stub, object, other.
-
-    Objects with a repeated member name are not accepted by ``try_parse_json``;
-    they are still recognised as objects through ``json_object_keys``.
-    """
-    v = f"try_parse_json({value_col})"
+    """First payload kind that applies: null, blank, malformed, array, stub, object, other."""
+    v = parse_sql(value_col)
     t = f"schema_of_variant({v})"
     keys = f"json_object_keys({value_col})"
     return f"""CASE
         WHEN {value_col} IS NULL THEN 'null'
         WHEN {value_col} RLIKE '^(?U)\\\\s*$' THEN 'blank'
-        WHEN {v} IS NULL AND {keys} IS NULL THEN 'malformed'
+        WHEN {v} IS NULL THEN 'malformed'
         WHEN {t} LIKE 'ARRAY%' THEN 'array'
-        WHEN {t} LIKE 'OBJECT%' OR {keys} IS NOT NULL THEN
+        WHEN {t} LIKE 'OBJECT%' THEN
             CASE WHEN array_sort(array_distinct({keys})) = array('budget', 'gross')
                       AND size({keys}) = 2 THEN 'stub' ELSE 'object' END
         ELSE 'other' END"""

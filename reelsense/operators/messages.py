@@ -18,7 +18,6 @@ MESSAGE_KEY = ["partition", "offset"]
 DECODE_ORDER = ["budget", "gross", "title", "genres", "score", "year", "director", "actors", "reviews"]
 
 ENRICHED_REVIEWS_TYPE = "array<struct<title:string,score:double,content:string,sentiment:int>>"
-RAW_REVIEWS_TYPE = "array<struct<title:string,score:double,content:string>>"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
     ok = F.col("reason").isNull()
 
     def typed(path: str, sql_type: str) -> F.Column:
-        return F.when(ok, F.expr(f"variant_get({v}, '{path}', '{sql_type}')"))
+        return F.when(ok, F.expr(f"try_variant_get({v}, '{path}', '{sql_type}')"))
 
     record = F.struct(
         ok.alias("ok"),
@@ -92,7 +91,7 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
         typed("$.director", "string").alias("director"),
         typed("$.actors", "array<string>").alias("actors"),
         typed("$.reviews", ENRICHED_REVIEWS_TYPE).alias("reviews"),
-        typed("$.score", "decimal(28,10)").alias("score_exact"),
+        typed("$.score", "decimal(38,10)").alias("score_exact"),
     )
     # A one-element inline is a Generate: filters on ``ok`` stay above it, so
     # each message is parsed and validated once instead of once per use.

@@ -48,17 +48,16 @@ def budget_rows(latest_budget_pages: DataFrame) -> DataFrame:
     """``row_pos, page_url, name, budget, gross, valid`` from the latest good listing pages.
 
     Cells of a page form rows of six.  Pages order by the number ending the
-    url; row_pos numbers rows over all pages, shifted per page by the rows of
+    url (0 without one), then by url; row_pos numbers rows over all pages, shifted per page by the rows of
     the pages before it.
     """
     pages = (latest_budget_pages.where(F.col("status") == 200)
              .select(F.col("url").alias("page_url"),
-                     F.regexp_extract("url", r"(\d+)$", 1).cast("long").alias("__page_no"),
+                     F.coalesce(F.regexp_extract("url", r"(\d+)$", 1).try_cast("long"), F.lit(0)).alias("__page_no"),
                      H.td_cells(F.col("html")).alias("__cells")))
     rows = pages.select("page_url", "__page_no", "__cells",
-                        F.explode(F.sequence(F.lit(0), F.floor(F.size("__cells") / 6).cast("int") - 1))
-                        .alias("__i"))
-    rows = rows.where(F.col("__i") >= 0)
+                        F.explode(F.sequence(F.lit(0), F.floor(F.size("__cells") / 6).cast("int"))).alias("__i"))
+    rows = rows.where(F.col("__i") * 6 + 6 <= F.size("__cells"))
 
     def cell(k: int) -> Column:
         return F.get(F.col("__cells"), F.col("__i") * 6 + (k - 1))
@@ -70,7 +69,7 @@ def budget_rows(latest_budget_pages: DataFrame) -> DataFrame:
         parse_dollars(H.text_of(cell(6))).alias("__gross"),
     )
     valid = F.col("__budget").isNotNull() & F.col("__gross").isNotNull()
-    numbered = global_index(parsed, "__page_no", [F.col("__i")], "row_pos")
+    numbered = global_index(parsed, "__page_no", [F.col("page_url"), F.col("__i")], "row_pos")
     return numbered.select(
         F.col("row_pos").cast("int").alias("row_pos"), "page_url", "name",
         F.when(valid, F.col("__budget")).alias("budget"), F.when(valid, F.col("__gross")).alias("gross"),

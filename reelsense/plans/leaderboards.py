@@ -40,8 +40,7 @@ def movie_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelsense.operators.scoring import score_movies
     from reelsense.sources import topic_messages
     from reelsense.operators.messages import decode_movies, distinct_messages
-    from reelsense.operators.partitioning import spread
-    rows = spread(topic_messages(spark, data_dir, "save").select("partition", "offset", "value"))
+    rows = topic_messages(spark, data_dir, "save").select("partition", "offset", "value")
     decoded = decode_movies(rows, keep=("partition", "offset")).where(F.col("ok"))
     scored = score_movies(decoded).select("partition", "offset", "title", F.col("reviews_count").alias("reviews"),
                                           "positives", "sentiment_score")
@@ -102,7 +101,7 @@ def save_topic_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = leaderboard_snapshots(scored_save_movies(spark, data_dir))
     run = new_run_dir(spark, "save_topic_leaderboards")
     publish_by_topic(snapshots, run + "/topics")
-    return spark.read.text(run + "/topics").select(F.col("topic"), F.col("value").alias("snapshot"))
+    return spark.read.schema("value string, topic string").text(run + "/topics").select(F.col("topic"), F.col("value").alias("snapshot"))
 
 
 def snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:

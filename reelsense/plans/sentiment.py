@@ -94,8 +94,7 @@ def linear_score(doc_weights: DataFrame, term_weights: DataFrame, intercept: flo
     ``margin = b + sum(weight(term) * tfidf)``; a document with no known term
     gets ``b``.  ``prediction`` is 1 when the margin is positive.
     """
-    from reelsense.operators.joins import lookup_join
-    contrib = lookup_join(doc_weights, term_weights.withColumnRenamed("weight", "__w"), "term") \
+    contrib = doc_weights.join(term_weights.withColumnRenamed("weight", "__w"), "term") \
         .groupBy("path").agg(F.sum(F.col("weight") * F.col("__w")).alias("__dot"))
     scored = documents_df.select("path").join(contrib, "path", "left")
     margin = F.lit(float(intercept)) + F.coalesce(F.col("__dot"), F.lit(0.0))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsense.operators.joins import lookup_join
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -59,13 +58,12 @@ def tfidf_weights(doc_tokens: DataFrame, vocabulary: DataFrame, key: str = "path
                   tokens_col: str = "tokens") -> DataFrame:
     """``key, term, weight`` rows: count * idf over the document's L2 norm; unknown terms dropped.
 
-    Common terms are hot join keys, so the vocabulary is broadcast when its
-    counted size allows and joined by shuffle (with AQE skew splitting)
-    otherwise.  The norm is a window over each document's own terms.
+    Common terms are hot join keys: Spark broadcasts the vocabulary if it is
+    small, else joins by shuffle and splits skewed partitions.  The norm is a window over each document's own terms.
     """
     counts = (doc_tokens.select(key, F.explode(tokens_col).alias("term"))
               .groupBy(key, "term").agg(F.count(F.lit(1)).alias("__tf")))
-    raw = lookup_join(counts, vocabulary.select("term", "idf"), "term") \
+    raw = counts.join(vocabulary.select("term", "idf"), "term") \
         .withColumn("__raw", F.col("__tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("__raw") * F.col("__raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("__raw") / norm).alias("weight"))

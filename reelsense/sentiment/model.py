@@ -13,6 +13,7 @@ positive when ``w.x + b > 0``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.sentiment.features import ENGLISH_STOP_WORDS, TOKEN_PATTERN
-from reelsense.session import output_root, path_exists
+from reelsense.session import output_root, path_exists, rename
 
 MAX_VOCABULARY = 1 << 30
 
@@ -117,14 +118,17 @@ def load(path: str) -> PipelineModel:
 
 
 def publish_current(spark: SparkSession, model: PipelineModel, corpus_key: str) -> str:
-    """Save ``model`` as the current model of its corpus unless one is already there."""
+    """Save ``model`` as the current model of its corpus unless one is already there.
+
+    The model is written under a name of its own and then renamed, so no job
+    ever finds a half-written one.
+    """
     path = model_path(spark, corpus_key)
     if not path_exists(spark, path):
-        try:
-            save(model, path)
-        except Exception:
-            if not path_exists(spark, path):
-                raise
+        staging = f"{path}-{uuid.uuid4().hex[:12]}"
+        save(model, staging)
+        if not rename(spark, staging, path) and not path_exists(spark, path):
+            raise OSError(f"could not move the model to {path}")
     return path
 
 

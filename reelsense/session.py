@@ -96,6 +96,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(hconf).exists(jpath)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Moves a file or folder to a name that is free; false if it could not."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    file_system = jvm_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not path_exists(spark, target) and file_system.rename(jvm_path(source), jvm_path(target))
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

@@ -71,7 +71,9 @@ def publish_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "te
     fs.mkdirs(target_path.getParent())
     if fs.exists(target_path):
         return False
-    return bool(fs.rename(staging_path, target_path))
+    if not fs.rename(staging_path, target_path):
+        raise OSError(f"could not publish batch {batch_id} to {target}")
+    return True
 
 
 def published_batches(spark, folder: str, fmt: str = "text", schema=None) -> DataFrame:
