@@ -1,14 +1,16 @@
 """Near-duplicate documents by weighted MinHash and banded joins.
 
-A document is its set of five-word shingles, weighted by how often each occurs.
+A document is its set of five-word shingles.  One that occurs often weighs a little
+more, but never so much that a repeated phrase outweighs the rest of a text.
 Dart signatures of 125 coordinates are cut into 25 bands of 5; documents that
 agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
 Nothing pairs up all members of a bucket: each member is compared with two
-members picked at random for that bucket, and buckets of 25 bands pick
-differently.  Documents with equal signatures count as one from the start.
-Pairs whose signatures leave doubt about the threshold are settled by their
-exact similarity.  Linked documents form classes.
+members picked at random for that bucket.  Buckets of more than three members
+that still hold several classes are swept again with other picks, until a sweep
+finds no link between classes.  Documents with equal signatures count as one
+from the start.  Pairs whose signatures leave doubt about the threshold are
+settled by their exact similarity.  Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# An estimate from 125 coordinates is off by 0.036 (one standard deviation) at the threshold, and counts weigh in it.
+# An estimate from 125 coordinates is off by 0.036 (one standard deviation) at the threshold, and weights change it.
 DOUBT = 0.2
 WORDS_AT_ONCE = 200_000
 
@@ -40,7 +42,7 @@ _SIGNED = "doc_id long, signature array<smallint>, bands array<long>"
 
 
 def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of documents laid end to end: hash, count and document.
+    """Distinct shingles of documents laid end to end: hash, weight and document.
 
     ``starts`` has each document's first word and, last, the number of words.  A
     document shorter than a shingle is one shingle, also if it has no word.
@@ -59,7 +61,7 @@ def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     at = np.flatnonzero(new)
-    return value[at], np.diff(np.append(at, len(value))).astype(float), owner[at]
+    return value[at], 1 + np.log(np.diff(np.append(at, len(value)))) / 4, owner[at]
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +74,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # As many documents as hold a few hundred thousand words, at least one.
             high = int(np.searchsorted(offsets, offsets[low] + WORDS_AT_ONCE, "right")) - 1
             high = min(max(high, low + 1), low + 2_000, len(batch))
-            value, count, owner = shingles(hashes[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
-            signed = signatures(value, count, owner, high - low, BANDS * ROWS)
+            value, weight, owner = shingles(hashes[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+            signed = signatures(value, weight, owner, high - low, BANDS * ROWS)
             bands = np.zeros((high - low, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
             for row in range(ROWS):
                 bands = mix(bands + signed[:, row::ROWS])
@@ -100,15 +102,61 @@ def _shingle_set(words: Column) -> Column:
         F.slice(words, i, F.lit(SHINGLE_WORDS)))))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that meet in a band, each member of a bucket with up to two others picked for it."""
-    keys = signed.select("row", F.explode("bands").alias("band"))
+def _meetings(keys: DataFrame, sweep: int) -> DataFrame:
+    """``row, band, pick, crowded``: each member of a bucket with up to two others picked for it in this sweep."""
     # Rows are compared after a change of bits that differs by bucket, so the least and greatest are random picks.
-    masked = F.col("row").bitwiseXOR(F.xxhash64("band"))
-    picks = (keys.groupBy("band").agg(F.min(masked).alias("low"), F.max(masked).alias("high")).where("low != high")
-             .select("band", F.explode(F.array(*(F.col(end).bitwiseXOR(F.xxhash64("band")) for end in ("low", "high")))).alias("pick")))
-    met = keys.join(picks, "band").where("row != pick")
-    return met.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct()
+    change = F.xxhash64("band", F.lit(sweep))
+    masked = F.col("row").bitwiseXOR(change)
+    picks = (keys.groupBy("band").agg(F.min(masked).alias("low"), F.max(masked).alias("high"),
+                                      (F.count(F.lit(1)) > 3).alias("crowded")).where("low != high")
+             .select("band", "crowded", F.explode(F.array(*(F.col(end).bitwiseXOR(change) for end in ("low", "high"))))
+                     .alias("pick")))
+    return keys.join(picks, "band").where("row != pick").select("row", "band", "pick", "crowded")
+
+
+def _links(meetings: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` among those that met whose shingle sets are similar enough."""
+    pairs = meetings.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct()
+    side = lambda name: signed.select(F.col("row").alias(name), F.col("doc_id").alias(f"{name}_id"),
+                                      F.col("signature").alias(f"{name}_signature"))
+    agreeing = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
+    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
+                         .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b", "a_id", "b_id"))
+
+    involved = likely.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
+    texts = once(source.join(involved, "doc_id", "left_semi"), words=words_of(F.col("text")))
+    sets = materialize(texts.select("doc_id", _shingle_set(F.col("words")).alias("shingles")))
+    of = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
+    compared = once(likely.join(of("a"), "a_id").join(of("b"), "b_id"),
+                    common=F.size(F.array_intersect("a_set", "b_set")))
+    either = F.size("a_set") + F.size("b_set") - F.col("common")
+    return materialize(compared.where(F.col("common") >= SIMILARITY * either).select("a", "b"))
+
+
+def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
+    """``node, component`` of all linked rows among ``keys`` (``row, band``)."""
+    meetings = materialize(_meetings(keys, 0))
+    links = _links(meetings, signed, source)
+    components = materialize(connected_components(links))
+    crowded = materialize(meetings.where("crowded").select("row", "band").distinct())
+    sweep = 0
+    while True:
+        sweep += 1
+        named = crowded.join(components, crowded.row == components.node, "left").select(
+            "row", "band", F.coalesce("component", "row").alias("component"))
+        shared = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        # Buckets of a single class are settled; in the others only pairs of different classes are of interest.
+        crowded = materialize(named.join(shared, "band", "left_semi").select("row", "band"))
+        if crowded.isEmpty():
+            return components
+        of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
+        apart = _meetings(crowded, sweep).join(of("row"), "row", "left").join(of("pick"), "pick", "left").where(
+            F.coalesce("row_class", "row") != F.coalesce("pick_class", "pick"))
+        found = _links(apart, signed, source)
+        if found.isEmpty():
+            return components
+        links = links.union(found)
+        components = materialize(connected_components(links))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,23 +177,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     members = materialize(signed.join(alike, "signature").select("doc_id", "row", "leader"))
     leaders = signed.join(alike.select(F.col("leader").alias("row")), "row", "left_semi")
 
-    pairs = _candidates(leaders)
-    side = lambda name: leaders.select(F.col("row").alias(name), F.col("doc_id").alias(f"{name}_id"),
-                                       F.col("signature").alias(f"{name}_signature"))
-    agreeing = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
-                         .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b", "a_id", "b_id"))
-
-    involved = likely.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
-    texts = once(source.join(involved, "doc_id", "left_semi"), words=words_of(F.col("text")))
-    sets = materialize(texts.select("doc_id", _shingle_set(F.col("words")).alias("shingles")))
-    of = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
-    compared = once(likely.join(of("a"), "a_id").join(of("b"), "b_id"),
-                    common=F.size(F.array_intersect("a_set", "b_set")))
-    either = F.size("a_set") + F.size("b_set") - F.col("common")
-    links = compared.where(F.col("common") >= SIMILARITY * either).select("a", "b")
-
-    components = connected_components(links)
+    components = _classes(leaders.select("row", F.explode("bands").alias("band")), signed, source)
     placed = members.join(components, members.leader == components.node, "left").select(
         "doc_id", "row", F.coalesce("component", "leader").alias("component"))
     classes = placed.groupBy("component").agg(
