@@ -7,8 +7,9 @@ agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
 Nothing pairs up all members of a bucket: each member is compared with two
 members picked at random for that bucket.  Buckets of more than three members
-that still hold several classes are swept again with other picks, until a sweep
-finds no link between classes.  Documents with equal signatures count as one
+that still hold several classes are then split by further coordinates of the
+signatures and swept again, until a sweep finds no link between classes.
+Documents with equal signatures count as one
 from the start.  Pairs whose signatures leave doubt about the threshold are
 settled by their exact similarity.  Linked documents form classes.
 """
@@ -149,8 +150,13 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
         crowded = materialize(named.join(shared, "band", "left_semi").select("row", "band"))
         if crowded.isEmpty():
             return components
+        # Similar members agree in most other coordinates, so eight of them split a bucket without parting a pair.
+        split = F.array(*(F.struct(F.lit(at).alias("at"), F.get("signature", F.lit(at)).alias("value"))
+                          for at in ((16 * i + sweep - 1) % (BANDS * ROWS) for i in range(8))))
+        parts = crowded.join(signed.select("row", "signature"), "row").select("row", "band", F.explode(split).alias("by")).select(
+            "row", F.xxhash64("band", "by.at", "by.value").alias("band")).distinct()
         of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
-        apart = _meetings(crowded, sweep).join(of("row"), "row", "left").join(of("pick"), "pick", "left").where(
+        apart = _meetings(parts, sweep).join(of("row"), "row", "left").join(of("pick"), "pick", "left").where(
             F.coalesce("row_class", "row") != F.coalesce("pick_class", "pick"))
         found = _links(apart, signed, source)
         if found.isEmpty():
