@@ -27,7 +27,7 @@ from reelsense.functions.tasks import ship_with_tasks
 from reelsense.llm.components import connected_components
 from reelsense.llm.dart_minhash import mix, signatures
 from reelsense.llm.text import once, text_or_empty, words_of
-from reelsense.session import materialize
+from reelsense.session import new_run_dir
 from reelsense.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -39,7 +39,7 @@ BANDS, ROWS = 25, 5
 DOUBT = 0.2
 WORDS_AT_ONCE = 200_000
 
-_SIGNED = "doc_id long, signature array<smallint>, bands array<long>"
+_SIGNED = "doc_id long, signature array<smallint>"
 
 
 def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,25 +77,39 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             high = min(max(high, low + 1), low + 2_000, len(batch))
             value, weight, owner = shingles(hashes[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
             signed = signatures(value, weight, owner, high - low, BANDS * ROWS)
-            bands = np.zeros((high - low, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-            for row in range(ROWS):
-                bands = mix(bands + signed[:, row::ROWS])
-            lists_of = lambda values, width: pa.ListArray.from_arrays(
-                pa.array(np.arange(0, values.size + 1, width, dtype=np.int32)), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(low, high - low),
-                 lists_of((signed >> np.uint64(48)).astype(np.uint16).view(np.int16), BANDS * ROWS),
-                 lists_of(bands.view(np.int64), BANDS)], names=["doc_id", "signature", "bands"])
+            # Sixteen bits tell apart the darts of a coordinate.
+            parts = (signed >> np.uint64(48)).astype(np.uint16).view(np.int16).ravel()
+            ends = np.arange(0, len(parts) + 1, BANDS * ROWS, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(parts))],
+                                             names=["doc_id", "signature"])
             low = high
 
 
 def sign_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, signature, bands`` of every whole text; null counts as empty."""
+    """``doc_id, signature`` of every whole text; null counts as empty."""
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.transform(
         words_of(text_or_empty(text_col)), lambda w: F.xxhash64(w)).alias("words"))
     return words.mapInArrow(_sign, _SIGNED)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read back.
+
+    It is computed once, later steps read only the columns they need, and Spark
+    knows its true size when it picks a join.
+    """
+    path = new_run_dir(table.sparkSession, "near_dedup")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _bands() -> Column:
+    """A hash of each band of a signature."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        band, F.slice("signature", band * ROWS + 1, F.lit(ROWS))))
+
+
 def _shingle_set(words: Column) -> Column:
     """The distinct shingles of a text's words as hashes, for the exact similarity."""
     last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
@@ -115,31 +129,37 @@ def _meetings(keys: DataFrame, sweep: int) -> DataFrame:
     return keys.join(picks, "band").where("row != pick").select("row", "band", "pick", "crowded")
 
 
-def _links(meetings: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` among those that met whose shingle sets are similar enough."""
-    pairs = meetings.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct()
+def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
+    """``a, b, a_id, b_id``: the pairs among those that met whose signatures do not rule out a link."""
+    pairs = _stored(meetings.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct())
     side = lambda name: signed.select(F.col("row").alias(name), F.col("doc_id").alias(f"{name}_id"),
                                       F.col("signature").alias(f"{name}_signature"))
     agreeing = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
-                         .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b", "a_id", "b_id"))
+    return _stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b", "a_id", "b_id"))
+
 
-    involved = likely.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
-    texts = once(source.join(involved, "doc_id", "left_semi"), words=words_of(F.col("text")))
-    sets = materialize(texts.select("doc_id", _shingle_set(F.col("words")).alias("shingles")))
+def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets are similar enough."""
     of = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
     compared = once(likely.join(of("a"), "a_id").join(of("b"), "b_id"),
                     common=F.size(F.array_intersect("a_set", "b_set")))
     either = F.size("a_set") + F.size("b_set") - F.col("common")
-    return materialize(compared.where(F.col("common") >= SIMILARITY * either).select("a", "b"))
+    return _stored(compared.where(F.col("common") >= SIMILARITY * either).select("a", "b"))
 
 
 def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
     """``node, component`` of all linked rows among ``keys`` (``row, band``)."""
-    meetings = materialize(_meetings(keys, 0))
-    links = _links(meetings, signed, source)
-    components = materialize(connected_components(links))
-    crowded = materialize(meetings.where("crowded").select("row", "band").distinct())
+    meetings = _stored(_meetings(keys, 0))
+    likely = _likely(meetings, signed)
+    crowded = _stored(meetings.where("crowded").select("row", "band").distinct())
+    # Texts are read once more, for the sets of all documents that this sweep or a later one may compare.
+    compared = _stored(likely.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).union(
+        signed.join(crowded, "row", "left_semi").select("doc_id")).distinct())
+    texts = once(source.join(compared, "doc_id", "left_semi"), words=words_of(F.col("text")))
+    sets = _stored(texts.select("doc_id", _shingle_set(F.col("words")).alias("shingles")))
+    links = _links(likely, sets)
+    components = _stored(connected_components(links))
     sweep = 0
     while True:
         sweep += 1
@@ -147,7 +167,7 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
             "row", "band", F.coalesce("component", "row").alias("component"))
         shared = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         # Buckets of a single class are settled; in the others only pairs of different classes are of interest.
-        crowded = materialize(named.join(shared, "band", "left_semi").select("row", "band"))
+        crowded = _stored(named.join(shared, "band", "left_semi").select("row", "band"))
         if crowded.isEmpty():
             return components
         # Similar members agree in most other coordinates, so eight of them split a bucket without parting a pair.
@@ -158,11 +178,11 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
         of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
         apart = _meetings(parts, sweep).join(of("row"), "row", "left").join(of("pick"), "pick", "left").where(
             F.coalesce("row_class", "row") != F.coalesce("pick_class", "pick"))
-        found = _links(apart, signed, source)
+        found = _links(_likely(apart, signed), sets)
         if found.isEmpty():
             return components
         links = links.union(found)
-        components = materialize(connected_components(links))
+        components = _stored(connected_components(links))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,13 +197,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     no_id = F.lit(-(1 << 63))
     source = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc_id"),
                          text_or_empty(text_col).alias("text"))
-    signed = materialize(sign_documents(source).withColumn("row", F.monotonically_increasing_id()))
+    signed = _stored(sign_documents(source).withColumn("row", F.monotonically_increasing_id()))
     # Equal signatures: one member stands for all from here on.
-    alike = signed.groupBy("signature").agg(F.min("row").alias("leader"))
-    members = materialize(signed.join(alike, "signature").select("doc_id", "row", "leader"))
-    leaders = signed.join(alike.select(F.col("leader").alias("row")), "row", "left_semi")
+    digests = signed.select("doc_id", "row", F.xxhash64("signature").alias("digest"),
+                            F.xxhash64(F.lit(1), "signature").alias("check"))
+    alike = digests.groupBy("digest", "check").agg(F.min("row").alias("leader"))
+    members = _stored(digests.join(alike, ["digest", "check"]).select("doc_id", "row", "leader"))
+    leaders = signed.join(members.where("row = leader"), "row", "left_semi")
 
-    components = _classes(leaders.select("row", F.explode("bands").alias("band")), signed, source)
+    components = _classes(leaders.select("row", F.explode(_bands()).alias("band")), signed, source)
     placed = members.join(components, members.leader == components.node, "left").select(
         "doc_id", "row", F.coalesce("component", "leader").alias("component"))
     classes = placed.groupBy("component").agg(
