@@ -6,7 +6,7 @@ Dart signatures of 125 coordinates are cut into 25 bands of 5; documents that
 agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
 Nothing pairs up all members of a bucket: each member is compared with two
-members picked at random for that bucket.  Buckets of more than three members
+members picked for that bucket.  Buckets of more than three members
 that still hold several classes are then split by further coordinates of the
 signatures and swept again, until a sweep finds no link between classes.
 Documents with equal signatures count as one
@@ -119,8 +119,9 @@ def _shingle_set(words: Column) -> Column:
 
 def _meetings(keys: DataFrame, sweep: int) -> DataFrame:
     """``row, band, pick, crowded``: each member of a bucket with up to two others picked for it in this sweep."""
-    # Rows are compared after a change of bits that differs by bucket, so the least and greatest are random picks.
-    change = F.xxhash64("band", F.lit(sweep))
+    # The first sweep picks the least and greatest row: buckets of one group then share picks, and most pairs repeat.
+    # Later ones compare rows after a change of bits that differs by bucket, which makes the picks random.
+    change = F.xxhash64("band", F.lit(sweep)) if sweep else F.lit(0).cast("long")
     masked = F.col("row").bitwiseXOR(change)
     picks = (keys.groupBy("band").agg(F.min(masked).alias("low"), F.max(masked).alias("high"),
                                       (F.count(F.lit(1)) > 3).alias("crowded")).where("low != high")
