@@ -39,7 +39,7 @@ BANDS, ROWS = 25, 5
 DOUBT = 0.2
 WORDS_AT_ONCE = 200_000
 
-_SIGNED = "doc_id long, signature array<smallint>"
+_SIGNED = "doc_id long, hash long, signature array<smallint>"
 
 
 def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +65,11 @@ def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return value[at], 1 + np.log(np.diff(np.append(at, len(value)))) / 4, owner[at]
 
 
+def _text_hash(text_col: str) -> Column:
+    """Tells apart the texts of rows that share an id or have none."""
+    return F.xxhash64(text_or_empty(text_col))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("words")
@@ -80,15 +85,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Sixteen bits tell apart the darts of a coordinate.
             parts = (signed >> np.uint64(48)).astype(np.uint16).view(np.int16).ravel()
             ends = np.arange(0, len(parts) + 1, BANDS * ROWS, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low),
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(low, high - low) for c in ("doc_id", "hash")),
                                               pa.ListArray.from_arrays(pa.array(ends), pa.array(parts))],
-                                             names=["doc_id", "signature"])
+                                             names=["doc_id", "hash", "signature"])
             low = high
 
 
 def sign_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, signature`` of every whole text; null counts as empty."""
-    words = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.transform(
+    """``doc_id, hash, signature`` of every whole text; null counts as empty."""
+    words = docs.select(F.col(id_col).cast("long").alias("doc_id"), _text_hash(text_col).alias("hash"), F.transform(
         words_of(text_or_empty(text_col)), lambda w: F.xxhash64(w)).alias("words"))
     return words.mapInArrow(_sign, _SIGNED)
 
@@ -131,19 +136,18 @@ def _meetings(keys: DataFrame, sweep: int) -> DataFrame:
 
 
 def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
-    """``a, b, a_id, b_id``: the pairs among those that met whose signatures do not rule out a link."""
+    """``a, b``: the pairs among those that met whose signatures do not rule out a link."""
     pairs = _stored(meetings.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct())
-    side = lambda name: signed.select(F.col("row").alias(name), F.col("doc_id").alias(f"{name}_id"),
-                                      F.col("signature").alias(f"{name}_signature"))
+    side = lambda name: signed.select(F.col("row").alias(name), F.col("signature").alias(f"{name}_signature"))
     agreeing = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
     return _stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b", "a_id", "b_id"))
+                   .where(agreeing >= (SIMILARITY - DOUBT) * BANDS * ROWS).select("a", "b"))
 
 
 def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
-    of = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_set"))
-    compared = once(likely.join(of("a"), "a_id").join(of("b"), "b_id"),
+    of = lambda name: sets.select(F.col("row").alias(name), F.col("shingles").alias(f"{name}_set"))
+    compared = once(likely.join(of("a"), "a").join(of("b"), "b"),
                     common=F.size(F.array_intersect("a_set", "b_set")))
     either = F.size("a_set") + F.size("b_set") - F.col("common")
     return _stored(compared.where(F.col("common") >= SIMILARITY * either).select("a", "b"))
@@ -155,10 +159,11 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
     likely = _likely(meetings, signed)
     crowded = _stored(meetings.where("crowded").select("row", "band").distinct())
     # Texts are read once more, for the sets of all documents that this sweep or a later one may compare.
-    compared = _stored(likely.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).union(
-        signed.join(crowded, "row", "left_semi").select("doc_id")).distinct())
-    texts = once(source.join(compared, "doc_id", "left_semi"), words=words_of(F.col("text")))
-    sets = _stored(texts.select("doc_id", _shingle_set(F.col("words")).alias("shingles")))
+    compared = likely.select(F.explode(F.array("a", "b")).alias("row")).union(crowded.select("row")).distinct()
+    compared = _stored(signed.join(compared, "row", "left_semi").select("doc_id", "hash", "row"))
+    # Rows repeated whole have one set.
+    texts = source.join(compared, ["doc_id", "hash"]).select("row", "text").dropDuplicates(["row"])
+    sets = _stored(once(texts, words=words_of(F.col("text"))).select("row", _shingle_set(F.col("words")).alias("shingles")))
     links = _links(likely, sets)
     components = _stored(connected_components(links))
     sweep = 0
@@ -193,37 +198,42 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     similarity of 0.8 or more; linked documents share a class, named after the
     smallest id in it, and one row of each class is kept.  Texts of under five
     words are alike only if they have the same words; empty and null texts are
-    alike.  Rows that share an id are compared by all texts of that id.
+    alike.  Rows without an id or with a shared one are compared each by its own text.
     """
+    return _judged(docs, id_col, text_col).drop("hash")
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``near_copies`` with the hash of each row's text."""
     no_id = F.lit(-(1 << 63))
     source = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc_id"),
-                         text_or_empty(text_col).alias("text"))
+                         text_or_empty(text_col).alias("text"), _text_hash(text_col).alias("hash"))
     signed = _stored(sign_documents(source).withColumn("row", F.monotonically_increasing_id()))
     # Equal signatures: one member stands for all from here on.
-    digests = signed.select("doc_id", "row", F.xxhash64("signature").alias("digest"),
+    digests = signed.select("doc_id", "hash", "row", F.xxhash64("signature").alias("digest"),
                             F.xxhash64(F.lit(1), "signature").alias("check"))
     alike = digests.groupBy("digest", "check").agg(F.min("row").alias("leader"))
-    members = _stored(digests.join(alike, ["digest", "check"]).select("doc_id", "row", "leader"))
+    members = _stored(digests.join(alike, ["digest", "check"]).select("doc_id", "hash", "row", "leader"))
     leaders = signed.join(members.where("row = leader"), "row", "left_semi")
 
     components = _classes(leaders.select("row", F.explode(_bands()).alias("band")), signed, source)
     placed = members.join(components, members.leader == components.node, "left").select(
-        "doc_id", "row", F.coalesce("component", "leader").alias("component"))
+        "doc_id", "hash", "row", F.coalesce("component", "leader").alias("component"))
     classes = placed.groupBy("component").agg(
         F.min(F.struct((F.col("doc_id") == no_id).alias("no_id"), "doc_id", "row")).alias("best"),
         F.count(F.lit(1)).alias("class_size"))
     return placed.join(classes, "component").select(
         F.nullif("doc_id", no_id).alias("doc_id"), F.nullif(F.col("best.doc_id"), no_id).alias("class_id"),
-        "class_size", (F.col("row") == F.col("best.row")).alias("kept"))
+        "class_size", (F.col("row") == F.col("best.row")).alias("kept"), "hash")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class, with all its columns; rows repeated whole leave one row."""
-    kept = near_copies(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("id")).distinct()
-    packed = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"),
-                         F.xxhash64(text_or_empty(text_col)).alias("hash"))
-    return (packed.join(kept, packed.id.eqNullSafe(kept.id), "left_semi").dropDuplicates(["id", "hash"])
-            .select("document.*"))
+    kept = _judged(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("id"), "hash")
+    packed = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("document"),
+                         _text_hash(text_col).alias("hash"))
+    same = packed.id.eqNullSafe(kept.id) & (packed.hash == kept.hash)
+    return packed.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("document.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from reelsense.llm.chat_format import conversation_digests, escape, prefix_examp
 from reelsense.llm.exact_dedup import drop_exact_copies, exact_copies
 from reelsense.llm.lcp_merge import front_code, merge_runs
 from reelsense.llm.license_scan import known_license_texts, scan_licenses
-from reelsense.llm.near_dedup import near_copies
+from reelsense.llm.near_dedup import drop_near_copies, near_copies
 from reelsense.llm.packing import best_fit, empty_bins
 from reelsense.llm.quality_rules import measure
 from reelsense.llm.suffix_dedup import find_repeats
@@ -39,6 +39,16 @@ def test_near_copies(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6}
 
 
+def test_near_copies_without_an_id(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [*words[:100], "new", *words[101:]]
+    far = [w if i % 35 else f"x{i}" for i, w in enumerate(words)]  # a similarity of 0.77
+    texts = [" ".join(t) for t in (words, near, far, words[::-1])]
+    df = spark.createDataFrame([(None, t) for t in texts] + [(3, texts[0] + " end"), (3, "other")], DOCS)
+    assert sorted(r["class_size"] for r in near_copies(df).collect()) == [1, 1, 1, 3, 3, 3]
+    assert {r["text"] for r in drop_near_copies(df).collect()} == {texts[0] + " end", texts[2], texts[3], "other"}
+
+
 def test_merge_and_repeated_passages(spark):
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 9))) for _ in range(7)]
