@@ -1,7 +1,6 @@
-"""Near-duplicate documents by weighted MinHash and banded joins.
+"""Near-duplicate documents by MinHash and banded joins.
 
-A document is its set of five-word shingles.  One that occurs often weighs a little
-more, but never so much that a repeated phrase outweighs the rest of a text.
+A document is its set of five-word shingles, however often each occurs in it.
 Dart signatures of 125 coordinates are cut into 25 bands of 5; documents that
 agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
@@ -35,15 +34,15 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# An estimate from 125 coordinates is off by 0.036 (one standard deviation) at the threshold, and weights change it.
+# An estimate from 125 coordinates is off by 0.036 (one standard deviation) at the threshold.
 DOUBT = 0.2
 WORDS_AT_ONCE = 200_000
 
 _SIGNED = "doc_id long, hash long, signature array<smallint>"
 
 
-def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of documents laid end to end: hash, weight and document.
+def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of documents laid end to end: hash and document.
 
     ``starts`` has each document's first word and, last, the number of words.  A
     document shorter than a shingle is one shingle, also if it has no word.
@@ -61,8 +60,7 @@ def shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     value, owner = value[order], owner[order]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(new)
-    return value[at], 1 + np.log(np.diff(np.append(at, len(value)))) / 4, owner[at]
+    return value[new], owner[new]
 
 
 def _text_hash(text_col: str) -> Column:
@@ -80,8 +78,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # As many documents as hold a few hundred thousand words, at least one.
             high = int(np.searchsorted(offsets, offsets[low] + WORDS_AT_ONCE, "right")) - 1
             high = min(max(high, low + 1), low + 2_000, len(batch))
-            value, weight, owner = shingles(hashes[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
-            signed = signatures(value, weight, owner, high - low, BANDS * ROWS)
+            value, owner = shingles(hashes[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+            signed = signatures(value, np.ones(len(value)), owner, high - low, BANDS * ROWS)
             # Sixteen bits tell apart the darts of a coordinate.
             parts = (signed >> np.uint64(48)).astype(np.uint16).view(np.int16).ravel()
             ends = np.arange(0, len(parts) + 1, BANDS * ROWS, dtype=np.int32)

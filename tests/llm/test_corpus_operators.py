@@ -39,6 +39,13 @@ def test_near_copies(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6}
 
 
+def test_near_copies_of_repeated_text(spark):
+    texts = [" ".join(f"w{n}_{i}" for i in range(200)) for n in range(20)]
+    df = spark.createDataFrame([(2 * n + more, " ".join([t] * (50 if more else 1)))
+                                for n, t in enumerate(texts) for more in (0, 1)], DOCS)
+    assert {r["class_size"] for r in near_copies(df).collect()} == {2}
+
+
 def test_near_copies_without_an_id(spark):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "new", *words[101:]]
