@@ -4,10 +4,10 @@ A document is its set of five-word shingles, however often each occurs in it.
 Dart signatures of 125 coordinates are cut into 25 bands of 5; documents that
 agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
-Nothing pairs up all members of a bucket: each member is compared with two
-members picked for that bucket.  Buckets of more than three members
-that still hold several classes are then split by further coordinates of the
-signatures and swept again, until a sweep finds no link between classes.
+Not all members of a bucket are paired up: each is compared with two picked for
+that bucket.  Members of buckets of more than three that then still hold several
+classes are joined by their rarest shingles, which finds every similar pair among
+them and leaves out pairs that have only common text in common.
 Documents with equal signatures count as one
 from the start.  Pairs whose signatures leave doubt about the threshold are
 settled by their exact similarity.  Linked documents form classes.
@@ -120,19 +120,38 @@ def _shingle_set(words: Column) -> Column:
         F.slice(words, i, F.lit(SHINGLE_WORDS)))))
 
 
-def _meetings(keys: DataFrame, sweep: int) -> DataFrame:
-    """``row, band, pick, crowded``: each member of a bucket with up to two others picked for it in this sweep."""
-    # The first sweep picks the least and greatest row: buckets of one group then share picks, and most pairs repeat.
-    # Later ones compare rows after a change of bits that differs by bucket, which makes the picks random.
-    change = F.xxhash64("band", F.lit(sweep)) if sweep else F.lit(0).cast("long")
-    masked = F.col("row").bitwiseXOR(change)
-    picks = (keys.groupBy("band").agg(F.min(masked).alias("low"), F.max(masked).alias("high"),
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``row, band, pick, crowded``: each member of a bucket with its least and greatest row."""
+    # Buckets of one group share these picks, and most pairs repeat.
+    picks = (keys.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high"),
                                       (F.count(F.lit(1)) > 3).alias("crowded")).where("low != high")
-             .select("band", "crowded", F.explode(F.array(*(F.col(end).bitwiseXOR(change) for end in ("low", "high"))))
-                     .alias("pick")))
+             .select("band", "crowded", F.explode(F.array("low", "high")).alias("pick")))
     return keys.join(picks, "band").where("row != pick").select("row", "band", "pick", "crowded")
 
 
+def _rare_meetings(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """``row, pick``: all pairs of rows of different classes (``row, component``) that can be similar enough.
+
+    Two sets as similar as the threshold differ in at most a fifth of each, so they
+    share one of the rarest shingles of both, if so many and one more are taken.
+    At the first one they share, what is left of both must still hold their overlap.
+    """
+    each = _stored(unsettled.join(sets, "row").select(
+        "row", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    often = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    ranked = each.join(often, "shingle", "left").groupBy("row", "component", "n").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("rows", F.lit(1)).alias("rows"), "shingle"))).alias("by_rows"))
+    # The small addition keeps a product that should be whole from being rounded down.
+    rarest = F.slice("by_rows", F.lit(1), F.floor(F.col("n") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
+    rare = _stored(ranked.select("row", "component", "n", F.posexplode(rarest).alias("at", "rare")).where("rare.rows > 1")
+                   .select("row", "component", "n", (F.col("n") - F.col("at")).alias("left"), "rare.shingle"))
+    other = rare.select("shingle", F.col("row").alias("pick"), F.col("component").alias("pick_component"),
+                        F.col("n").alias("pick_n"), F.col("left").alias("pick_left"))
+    overlap = (F.col("n") + F.col("pick_n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return rare.join(other, "shingle").where((F.col("row") < F.col("pick")) & (F.col("component") != F.col("pick_component"))
+                                             & (F.least("left", "pick_left") >= overlap)).select("row", "pick")
+
+
 def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
     """``a, b``: the pairs among those that met whose signatures do not rule out a link."""
     pairs = _stored(meetings.select(F.least("row", "pick").alias("a"), F.greatest("row", "pick").alias("b")).distinct())
@@ -153,10 +172,10 @@ def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
     """``node, component`` of all linked rows among ``keys`` (``row, band``)."""
-    meetings = _stored(_meetings(keys, 0))
+    meetings = _stored(_meetings(keys))
     likely = _likely(meetings, signed)
     crowded = _stored(meetings.where("crowded").select("row", "band").distinct())
-    # Texts are read once more, for the sets of all documents that this sweep or a later one may compare.
+    # Texts are read once more, for the sets of all documents that may be compared.
     compared = likely.select(F.explode(F.array("a", "b")).alias("row")).union(crowded.select("row")).distinct()
     compared = _stored(signed.join(compared, "row", "left_semi").select("doc_id", "hash", "row"))
     # Rows repeated whole have one set.
@@ -164,29 +183,13 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
     sets = _stored(once(texts, words=words_of(F.col("text"))).select("row", _shingle_set(F.col("words")).alias("shingles")))
     links = _links(likely, sets)
     components = _stored(connected_components(links))
-    sweep = 0
-    while True:
-        sweep += 1
-        named = crowded.join(components, crowded.row == components.node, "left").select(
-            "row", "band", F.coalesce("component", "row").alias("component"))
-        shared = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        # Buckets of a single class are settled; in the others only pairs of different classes are of interest.
-        crowded = _stored(named.join(shared, "band", "left_semi").select("row", "band"))
-        if crowded.isEmpty():
-            return components
-        # Similar members agree in most other coordinates, so eight of them split a bucket without parting a pair.
-        split = F.array(*(F.struct(F.lit(at).alias("at"), F.get("signature", F.lit(at)).alias("value"))
-                          for at in ((16 * i + sweep - 1) % (BANDS * ROWS) for i in range(8))))
-        parts = crowded.join(signed.select("row", "signature"), "row").select("row", "band", F.explode(split).alias("by")).select(
-            "row", F.xxhash64("band", "by.at", "by.value").alias("band")).distinct()
-        of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
-        apart = _meetings(parts, sweep).join(of("row"), "row", "left").join(of("pick"), "pick", "left").where(
-            F.coalesce("row_class", "row") != F.coalesce("pick_class", "pick"))
-        found = _links(_likely(apart, signed), sets)
-        if found.isEmpty():
-            return components
-        links = links.union(found)
-        components = _stored(connected_components(links))
+    # Buckets of a single class are settled; members of the others are compared with all that can be similar.
+    named = crowded.join(components, crowded.row == components.node, "left").select(
+        "row", "band", F.coalesce("component", "row").alias("component"))
+    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    unsettled = _stored(named.join(mixed, "band", "left_semi").select("row", "component").distinct())
+    found = _links(_likely(_rare_meetings(unsettled, sets), signed), sets)
+    return components if found.isEmpty() else connected_components(links.union(found))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

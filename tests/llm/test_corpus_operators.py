@@ -39,6 +39,14 @@ def test_near_copies(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6}
 
 
+def test_near_copies_in_crowded_buckets(spark):
+    page = [f"w{i}" for i in range(865)]
+    # Two pages of the same pair have a similarity of 0.82, any others one of 0.76.
+    df = spark.createDataFrame([(n, " ".join([*page, *(f"p{n // 2}_{i}" for i in range(35)), *(f"d{n}_{i}" for i in range(100))]))
+                                for n in range(400)], DOCS)
+    assert {r["doc_id"]: r["class_id"] for r in near_copies(df).collect()} == {n: n - n % 2 for n in range(400)}
+
+
 def test_near_copies_of_repeated_text(spark):
     texts = [" ".join(f"w{n}_{i}" for i in range(200)) for n in range(20)]
     df = spark.createDataFrame([(2 * n + more, " ".join([t] * (50 if more else 1)))
