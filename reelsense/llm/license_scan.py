@@ -9,6 +9,8 @@ line of them, because licence notices mostly stand on a line of their own.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,7 @@ NOTICE_OPENINGS = ("licensed under", "released under", "distributed under", "ava
                    "SPDX-License-Identifier:")
 NOTICE_SUBJECTS = ("", "this work is", "this file is", "this software is", "this text is", "this document is")
 
-ISC_TEXT = """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
@@ -54,9 +54,7 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-MIT_TEXT = """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -69,23 +67,54 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+# Where the terms begin in the texts of the folder ``licenses``; what stands before is a title that copies may lack.
+TERMS_BEGIN = {"Apache-2.0": "TERMS AND CONDITIONS FOR USE", "GPL-2.0": "Everyone is permitted",
+               "GPL-3.0": "Everyone is permitted", "LGPL-2.1": "Everyone is permitted", "LGPL-3.0": "Everyone is permitted",
+               "MPL-2.0": "1. Definitions", "CC0-1.0": "Statement of Purpose", "BSD-2-Clause": "Redistribution and use",
+               "BSD-3-Clause": "Redistribution and use", "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0"}
+TERMS_END = "END OF TERMS AND CONDITIONS"  # instructions for use may follow
+
+# Lines of the usual file headers that name a licence and its version.
+HEADER_LINES = [("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'),
+                ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+                               "except in compliance with the License."),
+                ("MPL-2.0", "License, v. 2.0. If a copy of the MPL was not distributed with this"),
+                ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.")]
+
+# After "copyright" or "(c)" at the start of a line, these show that a sentence of the licence goes on there.
+PROSE = "holders?|owners?|notices?|licen[cs]es?|laws?|statements?|interests?|rights?|and|or|on|in|is|to|you|if|a|the software"
+
 # Spellings and words that mean the same in licence texts.
 SAME_SPELLING = {"licence": "license", "non commercial": "noncommercial", "non infringement": "noninfringement",
                  "sub license": "sublicense", "share alike": "sharealike", "no derivatives": "noderivatives"}
 
 
+def _full_texts() -> list[tuple[str, str]]:
+    """Full licence texts as they are found: with and without a title and instructions for use."""
+    found = [(spdx, f"{title}\n{text}") for spdx, text in (("MIT", MIT_TEXT), ("ISC", ISC_TEXT))
+             for title in ("", f"{spdx} License", f"The {spdx} License", f"{spdx} License ({spdx})", f"The {spdx} License ({spdx})")]
+    for spdx, begin in TERMS_BEGIN.items():
+        text = (files("reelsense.llm") / "licenses" / f"{spdx}.txt").read_text("utf-8")
+        terms = text[text.index(begin):]
+        titled = [text, terms, *(f"{name}\n{terms}" for name in LICENSE_NAMES[spdx])]
+        found += [(spdx, t) for t in titled]
+        if TERMS_END in text:
+            found += [(spdx, t[:t.index(TERMS_END)] + end) for t in titled for end in ("", TERMS_END)]
+    return found
+
+
 def known_license_texts() -> list[tuple[str, str]]:
-    """(SPDX identifier, text) of full texts and of every notice made from the openings and names."""
+    """(SPDX identifier, text) of full texts, header lines and every notice made from the openings and names."""
     notices = [(spdx, f"{subject} {opening} {article} {name}")
                for spdx, names in LICENSE_NAMES.items() for name in names for subject in NOTICE_SUBJECTS
                for opening in NOTICE_OPENINGS for article in ("", "the")]
-    return [("MIT", MIT_TEXT), ("ISC", ISC_TEXT), *notices]
+    return [*_full_texts(), *HEADER_LINES, *notices]
 
 
 def canonical_lines(text: Column) -> Column:
     """The text in canonical form, line breaks kept: lower case, words only, no copyright lines."""
     lower = F.lower(text)
-    own = "(?m)^[^\\p{L}\\p{N}\\n]*(copyright|\\(c\\)|©)[^\\n]*$|^[^\\p{L}\\p{N}\\n]*all rights reserved[^\\n]*$"
+    own = f"(?m)^[^\\p{{L}}\\p{{N}}\\n]*(copyright\\b|\\(c\\)|©)(?! +({PROSE})\\b)[^\\n]*$" + "|^[^\\p{L}\\p{N}\\n]*all rights reserved[^\\n]*$"
     marked = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(
         lower, F.lit("©")) | F.contains(lower, F.lit("all rights reserved"))
     words = F.regexp_replace(F.when(marked, F.regexp_replace(lower, own, "")).otherwise(lower),

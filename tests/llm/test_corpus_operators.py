@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from reelsense.llm.chat_format import conversation_digests, escape, prefix_examples, unescape
 from reelsense.llm.exact_dedup import drop_exact_copies, exact_copies
 from reelsense.llm.lcp_merge import front_code, merge_runs
-from reelsense.llm.license_scan import known_license_texts, scan_licenses
+from reelsense.llm.license_scan import MIT_TEXT, known_license_texts, scan_licenses
 from reelsense.llm.near_dedup import drop_near_copies, near_copies
 from reelsense.llm.packing import best_fit, empty_bins
 from reelsense.llm.quality_rules import measure
@@ -112,6 +114,18 @@ def test_license_notices(spark):
         (2, "MIT", "document"), (2, "MIT", "line")}
 
 
+def test_full_license_texts(spark):
+    folder = files("reelsense.llm") / "licenses"
+    texts = {name: (folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0", "BSD-3-Clause")}
+    mit = "The MIT License (MIT)\n\nCopyright (c) 2020 A\n\n" + textwrap.fill(MIT_TEXT, 78)
+    df = spark.createDataFrame([*texts.items(), ("MIT", mit), ("MIT", textwrap.fill(MIT_TEXT, 60))], "doc_id string, text string")
+    known = spark.createDataFrame(known_license_texts(), "license string, text string")
+    found = [(r["doc_id"], r["license"]) for r in scan_licenses(df, known).where("part = 'document'").collect()]
+    assert sorted(found) == sorted([*((name, name) for name in texts), ("MIT", "MIT"), ("MIT", "MIT")])
+    header = spark.createDataFrame([(1, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may')], DOCS)
+    assert [r["line"] for r in scan_licenses(header, known).collect()] == [1]
+
+
 @pytest.mark.parametrize("low,high", [(1, 2049), (600, 760)])
 def test_packing_fills_bins(low, high):
     lengths = np.random.default_rng(0).integers(low, high, 600)
