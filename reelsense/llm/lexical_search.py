@@ -39,6 +39,7 @@ ship_with_tasks(__name__)
 BEST = 20
 BLOCK_BYTES = 1 << 24  # of item texts searched at once
 SCORES_AT_ONCE = 1 << 20
+FOUND = "item_id long, doc_id long, score long"
 
 # Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
 _TERM_BYTES = {*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)}
@@ -152,6 +153,8 @@ def best_rows(item: np.ndarray, score: np.ndarray, no_id: np.ndarray, doc_id: np
 
 def search_block(docs: DataFrame, items: ItemTerms, best: int = BEST) -> DataFrame:
     """``item_id, doc_id, score`` of the best documents that each task has for each item."""
+    if not items.terms:
+        return docs.sparkSession.createDataFrame([], FOUND)
     documents, all_terms, held = term_statistics(docs, items)
     weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * n + 1))) for n in held.tolist()], np.int64)
     sent = docs.sparkSession.sparkContext.broadcast((asdict(items), weights))
@@ -181,7 +184,7 @@ def search_block(docs: DataFrame, items: ItemTerms, best: int = BEST) -> DataFra
             [pa.array([items.ids[i] for i in item], pa.int64()), pa.array(doc_id, mask=no_id), pa.array(score)],
             ["item_id", "doc_id", "score"])
 
-    return docs.mapInArrow(rank, "item_id long, doc_id long, score long")
+    return docs.mapInArrow(rank, FOUND)
 
 
 def search(docs: DataFrame, items: DataFrame, best: int = BEST, block_bytes: int = BLOCK_BYTES) -> DataFrame:
