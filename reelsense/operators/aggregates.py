@@ -92,9 +92,11 @@ def global_means(movies: DataFrame) -> DataFrame:
                     truncated_mean(F.col("__sentiment_sum"), F.col("movies")).alias("sentiment_avg")))
 
 
-def dimension_totals(movies: DataFrame) -> DataFrame:
+def dimension_totals(movies: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``dimension, key, movies, total`` for the four dimensions and ``global`` in one aggregate.
 
+    With ``by`` there is a total for each combination of these columns as well, which come first.
+
     ``global`` has keys ``score`` (the exact rating sum) and ``sentiment``.
     Every movie becomes one array of (dimension, key, value) entries, inlined
     in a single pass.  Totals are DECIMAL(38,10) so that ratings sum exactly;
@@ -117,5 +119,5 @@ def dimension_totals(movies: DataFrame) -> DataFrame:
     all_entries = F.concat(entries("genre", F.coalesce(F.col("genres"), empty)), entries("director", director),
                            entries("actor", F.coalesce(F.col("actors"), empty)), entries("year", year),
                            global_entries)
-    return (movies.select(F.inline(all_entries)).groupBy("dimension", "key")
+    return (movies.select(*by, F.inline(all_entries)).groupBy(*by, "dimension", "key")
             .agg(F.count(F.lit(1)).alias("movies"), F.sum("value").alias("total")))

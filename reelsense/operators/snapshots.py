@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsense.operators.ranking import top_k
 
 SNAPSHOT_TOPICS = ("genre", "director", "actors", "years", "score")
+SNAPSHOTS = "topic string, snapshot string"
 
 
 def leaderboard_snapshots(movies: DataFrame, k: int = 10) -> DataFrame:

@@ -16,15 +16,15 @@ from reelsense.sinks import publish_by_topic, write_table
 from reelsense.sources import read_table
 
 
-def archived_value(line) -> F.Column:
-    """The message of an archive line: the text inside ``(null,`` ... ``)``, or the line itself."""
-    paired = line.startswith("(null,") & line.endswith(")")
-    return F.when(paired, F.expr("substring(line, 7, char_length(line) - 7)")).otherwise(line)
+def archived_value(line: str) -> F.Column:
+    """The message in a column of archive lines: the text inside ``(null,`` ... ``)``, or the line itself."""
+    paired = F.col(line).startswith("(null,") & F.col(line).endswith(")")
+    return F.when(paired, F.expr(f"substring({line}, 7, char_length({line}) - 7)")).otherwise(F.col(line))
 
 
 def _decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "archive_lines")
-    return decode_movies(lines.select("path", archived_value(F.col("line")).alias("value"), "line"),
+    return decode_movies(lines.select("path", archived_value("line").alias("value"), "line"),
                          keep=("path", "line"))
 
 

@@ -11,16 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsense.operators.snapshots import chart_points, global_from_totals, latest_snapshots, means_from_totals
+from reelsense.operators.snapshots import (SNAPSHOT_TOPICS, SNAPSHOTS, chart_points, global_from_totals,
+                                           latest_snapshots, means_from_totals)
 from reelsense.operators.topic_health import with_topic
+from reelsense.plans.archive import archived_value
 from reelsense.plans.sentiment import corpus_key, sentiment_model
 from reelsense.sentiment import model as M
 from reelsense.session import new_run_dir
-from reelsense.sinks import published_batches
+from reelsense.sinks import publish_batch_once, published_batch_ids, published_batches
 from reelsense.sources import topic_stream
 from reelsense.streaming import jobs as S
+from reelsense.streaming.service import process_until_used_up
+from reelsense.streaming.topics import FolderTopics, batch_stream
+from reelsense.streaming.totals import current_totals
 
 DRAIN = {"availableNow": True}
+SCORES = "partition int, offset long, title string, reviews long, positives long, sentiment_score long"
 
 
 def _await(*queries) -> None:
@@ -30,11 +36,9 @@ def _await(*queries) -> None:
             raise q.exception()
 
 
-def _latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+def _latest_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of the highest published batch of a folder of complete-state batches."""
-    batches = published_batches(spark, folder, "parquet")
-    last = batches.agg(F.max("batch_id").alias("__last"))
-    return batches.join(last, F.col("batch_id") == F.col("__last")).drop("__last", "batch_id")
+    return published_batches(spark, folder, "parquet", schema, published_batch_ids(spark, folder)[-1:]).drop("batch_id")
 
 
 def run_leaderboards(spark: SparkSession, data_dir: str) -> str:
@@ -51,7 +55,8 @@ def stream_enrich_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_enrich_raw")
     _await(S.enrich_stream(topic_stream(spark, data_dir, "raw"), M.model_path(spark, corpus_key(spark, data_dir)),
                            run + "/out", run + "/checkpoint", trigger=DRAIN))
-    return published_batches(spark, run + "/out/index", "parquet").select("partition", "offset", "item", "value")
+    return (published_batches(spark, run + "/out/index", "parquet", "partition int, offset long, item int, value string")
+            .select("partition", "offset", "item", "value"))
 
 
 def archive_save_topic(spark: SparkSession, data_dir: str, pair: bool = False) -> DataFrame:
@@ -63,31 +68,32 @@ def archive_save_topic(spark: SparkSession, data_dir: str, pair: bool = False) -
     run = new_run_dir(spark, "archive_save_topic")
     _await(S.archive_stream(topic_stream(spark, data_dir, "save"), run + "/archive", run + "/checkpoint",
                             pair=pair, trigger=DRAIN))
-    return published_batches(spark, run + "/archive/index", "parquet").select("partition", "offset", "line")
+    archived = published_batches(spark, run + "/archive/lines", "parquet", "partition int, offset long, line string")
+    return archived.select("partition", "offset", archived_value("line").alias("line") if pair else "line")
 
 
 def stream_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published snapshot of every topic after streaming the save topic."""
     out = run_leaderboards(spark, data_dir)
-    return latest_snapshots(published_batches(spark, out + "/snapshots", "parquet"))
+    return latest_snapshots(published_batches(spark, out + "/snapshots", "parquet", SNAPSHOTS))
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot published after each micro-batch, with its batch id."""
     out = run_leaderboards(spark, data_dir)
-    return published_batches(spark, out + "/snapshots", "parquet").select("batch_id", "topic", "snapshot")
+    return published_batches(spark, out + "/snapshots", "parquet", SNAPSHOTS).select("batch_id", "topic", "snapshot")
 
 
 def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running (dimension, key) sums, counts and truncated means after streaming the save topic."""
     out = run_leaderboards(spark, data_dir)
-    return means_from_totals(_latest_batch(spark, out + "/state"))
+    return means_from_totals(current_totals(spark, out + "/totals"))
 
 
 def stream_running_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running global means of rating and sentiment score."""
     out = run_leaderboards(spark, data_dir)
-    return global_from_totals(_latest_batch(spark, out + "/state"))
+    return global_from_totals(current_totals(spark, out + "/totals"))
 
 
 def stream_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,7 @@ def stream_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_movie_scores")
     _await(S.movie_score_stream(topic_stream(spark, data_dir, "save"), run + "/out", run + "/checkpoint",
                                 trigger=DRAIN))
-    return published_batches(spark, run + "/out/scores", "parquet").drop("batch_id")
+    return published_batches(spark, run + "/out/scores", "parquet", SCORES).drop("batch_id")
 
 
 def stream_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +110,8 @@ def stream_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     both = with_topic(topic_stream(spark, data_dir, "raw"), "raw").unionByName(
         with_topic(topic_stream(spark, data_dir, "save"), "save"))
     _await(*S.kind_count_streams(both, run + "/out", run + "/checkpoint", trigger=DRAIN))
-    rows = _latest_batch(spark, run + "/out/rows")
-    messages = _latest_batch(spark, run + "/out/messages")
+    rows = _latest_batch(spark, run + "/out/rows", "topic string, kind string, rows long")
+    messages = _latest_batch(spark, run + "/out/messages", "topic string, kind string, messages long")
     return messages.join(rows, ["topic", "kind"], "full").select(
         "topic", "kind", F.coalesce("messages", F.lit(0)).alias("messages"), F.coalesce("rows", F.lit(0)).alias("rows"))
 
@@ -118,12 +124,9 @@ def dashboard_feed(spark: SparkSession, data_dir: str, limit: int = 200) -> Data
     of snapshots, and each refresh is published as a new chart version.
     """
     out = run_leaderboards(spark, data_dir)
-    history = out + "/snapshots"
-    schema = published_batches(spark, history, "parquet").schema
-    stream = spark.readStream.schema(schema).option("basePath", history).parquet(history + "/batch_id=*")
+    stream = batch_stream(spark, out + "/snapshots", SNAPSHOTS)
     latest = stream.groupBy("topic").agg(F.max_by("snapshot", "batch_id").alias("snapshot"))
     run = new_run_dir(spark, "dashboard_feed")
-    from reelsense.sinks import publish_batch_once
 
     def refresh(snaps: DataFrame, batch_id: int) -> None:
         publish_batch_once(chart_points(snaps, limit), run + "/charts", batch_id, "parquet")
@@ -131,4 +134,18 @@ def dashboard_feed(spark: SparkSession, data_dir: str, limit: int = 200) -> Data
     q = (latest.writeStream.outputMode("complete").foreachBatch(refresh)
          .option("checkpointLocation", run + "/checkpoint").trigger(availableNow=True).start())
     _await(q)
-    return _latest_batch(spark, run + "/charts")
+    return _latest_batch(spark, run + "/charts", "chart string, position int, key string, value int")
+
+
+def processing_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service on the raw topic: the last snapshot of every topic once all messages have passed.
+
+    Reviews are classified, enriched movies published to topic ``save``, read back,
+    archived and scored, and the snapshots published to a topic each.
+    """
+    sentiment_model(spark, data_dir)
+    run = new_run_dir(spark, "processing_service")
+    topics = FolderTopics(run + "/topics")
+    process_until_used_up(topic_stream(spark, data_dir, "raw"), M.model_path(spark, corpus_key(spark, data_dir)), topics,
+                          run + "/work")
+    return topics.latest(spark, SNAPSHOT_TOPICS)

@@ -96,6 +96,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(hconf).exists(jpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes a folder and those above it where they are missing."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Moves a file or folder to a name that is free; false if it could not."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

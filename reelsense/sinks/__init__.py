@@ -6,6 +6,8 @@ retried or repeated job never mixes its files with an earlier run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,11 @@ def publish_messages(df: DataFrame, folder: str, value_col: str = "value") -> No
     """Publish one JSON message per row into a topic folder, as text lines.
 
     A topic folder holds one sub-folder per published batch; a batch job is
-    batch 0.  Kafka is the same ``value`` column written with
-    ``format('kafka')``.
+    batch 0.
     """
     df.select(value_col).write.mode("errorifexists").text(folder.rstrip("/") + "/batch_id=0")
 
 
-def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "value") -> None:
-    """Publish one keyless message per row to a Kafka topic with ``acks=all``.
-
-    Needs Spark's Kafka connector on the class path.
-    """
-    (df.select(F.col(value_col).cast("string").alias("value")).write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("kafka.acks", "all")
-     .option("topic", topic).save())
-
-
 def publish_by_topic(df: DataFrame, folder: str, topic_col: str = "topic", value_col: str = "snapshot") -> None:
     """Publish rows to per-topic folders ``<folder>/topic=<name>/``."""
     (df.select(topic_col, value_col).write.mode("errorifexists")
@@ -58,8 +49,6 @@ def publish_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "te
     so a retried batch id never rewrites or duplicates a published folder and
     a failed attempt never leaves a partial one.  Returns whether it wrote.
     """
-    import uuid
-
     spark = df.sparkSession
     target = batch_folder(folder, batch_id)
     fs, target_path = _fs(spark, target)
@@ -76,9 +65,23 @@ def publish_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "te
     return True
 
 
-def published_batches(spark, folder: str, fmt: str = "text", schema=None) -> DataFrame:
-    """Every published batch of a folder, with its ``batch_id`` column from the folder name."""
+def published_batch_ids(spark, folder: str) -> list[int]:
+    """The batches published in a folder, in order; none where the folder is missing."""
+    fs, path = _fs(spark, folder.rstrip("/") + "/batch_id=*")
+    return sorted(int(found.getPath().getName().removeprefix("batch_id=")) for found in fs.globStatus(path) or [])
+
+
+def published_batches(spark, folder: str, fmt: str = "text", schema: str | None = None,
+                      batch_ids: list[int] | None = None) -> DataFrame:
+    """Every published batch of a folder, or those named, with its ``batch_id`` from the folder name.
+
+    With a ``schema`` a folder where nothing has been published gives an empty table.
+    """
+    if batch_ids is None:
+        batch_ids = published_batch_ids(spark, folder)
+    if schema is not None and not batch_ids:
+        return spark.createDataFrame([], schema + ", batch_id long")
     reader = spark.read.format(fmt)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", folder).load(folder.rstrip("/") + "/batch_id=*")
+        reader = reader.schema(schema + ", batch_id long")
+    return reader.option("basePath", folder).load([batch_folder(folder, n) for n in batch_ids])

@@ -58,20 +58,6 @@ def topic_stream(spark: SparkSession, data_dir: str, topic: str,
     return stream_table(spark, data_dir, TOPIC_TABLES.get(topic, topic), max_files_per_trigger)
 
 
-def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """The same columns from a Kafka topic, reading from the earliest offset.
-
-    Needs Spark's Kafka connector on the class path.
-    """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .load()
-            .selectExpr("partition", "offset", "timestamp AS ts",
-                        "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value"))
-
-
 def _is_plain_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,10 @@ from reelsense.operators.aggregates import dimension_totals
 from reelsense.operators.enrich import attach_sentiments, collect_labels, has_reviews
 from reelsense.operators.messages import decode_movies, normalize_payloads, payload_kind_sql_column, raw_reviews
 from reelsense.operators.scoring import score_movies
+from reelsense.operators.snapshots import SNAPSHOTS, snapshots_from_totals
 from reelsense.sentiment import model as M
-from reelsense.sinks import publish_batch_once
+from reelsense.sinks import publish_batch_once, published_batches
+from reelsense.streaming.totals import current_totals, publish_totals
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 
@@ -26,94 +30,91 @@ def _start(stream, checkpoint: str, trigger: dict | None, name: str | None = Non
 
 def archive_stream(messages: DataFrame, folder: str, checkpoint: str, pair: bool = False,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Archive every distinct non-null message unparsed: ``<folder>/lines/batch_id=N`` text files.
+    """Archive every distinct non-null message unparsed, one folder ``<folder>/lines/batch_id=N`` a batch.
 
-    With ``pair`` each line reads ``(null,<value>)``.  ``<folder>/index``
-    holds (partition, offset, line) for every archived message, ``line``
-    being the value text unchanged.
+    The archive has the columns partition, offset and line, ``line`` being the value text
+    unchanged or, with ``pair``, ``(null,<value>)``.  It is a Parquet table, since a message may
+    contain line breaks.
     """
     distinct = messages.where(F.col("value").isNotNull()).dropDuplicates(["partition", "offset"])
 
+    line = F.concat(F.lit("(null,"), F.col("value"), F.lit(")")) if pair else F.col("value")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", F.col("value").alias("line"))
-        rows.persist()
-        try:
-            text = F.concat(F.lit("(null,"), F.col("line"), F.lit(")")) if pair else F.col("line")
-            publish_batch_once(rows.select(text.alias("value")), folder + "/lines", batch_id, "text")
-            publish_batch_once(rows, folder + "/index", batch_id, "parquet")
-        finally:
-            rows.unpersist()
+        publish_batch_once(batch.select("partition", "offset", line.alias("line")), folder + "/lines", batch_id, "parquet")
 
     return _start(distinct.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def enrich_stream(raw: DataFrame, model_path: str, folder: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Classify the reviews of arriving raw messages and publish enriched movies per micro-batch.
+def enriched_batches(raw: DataFrame, model_path: str, publish: Callable[[DataFrame, int], None], checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Gives ``publish`` the enriched movies (partition, offset, item, value) of each batch of distinct raw messages.
 
-    ``<folder>/save/batch_id=N`` holds the messages as text; ``<folder>/index``
-    the (partition, offset, item, value) rows.  The model is loaded once.
+    The model is loaded once.  A batch is read and split into movies once, and its result is kept
+    while it is published.
     """
     model = M.load(model_path)
     distinct = raw.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        movies = normalize_payloads(batch)
-        kept = movies.where(has_reviews())
-        labelled = M.classify(model, raw_reviews(kept), text_col="content")
-        enriched = attach_sentiments(kept, collect_labels(labelled))
-        enriched.persist()
+        movies = normalize_payloads(batch).where(has_reviews()).persist()
+        labelled = M.classify(model, raw_reviews(movies), text_col="content")
+        enriched = attach_sentiments(movies, collect_labels(labelled)).persist()
         try:
-            publish_batch_once(enriched.select("value"), folder + "/save", batch_id, "text")
-            publish_batch_once(enriched, folder + "/index", batch_id, "parquet")
+            publish(enriched, batch_id)
         finally:
             enriched.unpersist()
+            movies.unpersist()
 
     return _start(distinct.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def enrich_stream(raw: DataFrame, model_path: str, folder: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Classify the reviews of arriving raw messages and publish enriched movies per micro-batch.
+
+    ``<folder>/save/batch_id=N`` holds the messages as text; ``<folder>/index``
+    the (partition, offset, item, value) rows.
+    """
+    def publish(enriched: DataFrame, batch_id: int) -> None:
+        publish_batch_once(enriched.select("value"), folder + "/save", batch_id, "text")
+        publish_batch_once(enriched, folder + "/index", batch_id, "parquet")
+
+    return enriched_batches(raw, model_path, publish, checkpoint, trigger)
+
+
 def scored_stream_movies(save: DataFrame) -> DataFrame:
-    """Distinct save messages decoded, valid and scored.
+    """Distinct save messages decoded, valid and scored, with the time of the message.
 
     Decoding and scoring are per-row, so they run before the stateful
     de-duplication, which then shuffles only the scored fields.
     """
-    decoded = decode_movies(save.select("partition", "offset", "value"), keep=("partition", "offset"))
+    decoded = decode_movies(save.select("partition", "offset", "ts", "value"), keep=("partition", "offset", "ts"))
     scored = score_movies(decoded.where(F.col("ok"))).where(F.col("sentiment_score").isNotNull())
-    return scored.select("partition", "offset", "genres", "director", "actors", "year", "score_exact",
+    return scored.select("partition", "offset", "ts", "genres", "director", "actors", "year", "score_exact",
                          "sentiment_score").dropDuplicates(["partition", "offset"])
 
 
-def running_totals(save: DataFrame) -> DataFrame:
-    """Streaming aggregate of (dimension, key) -> movies, total over every scored save message.
+def leaderboard_stream(save: DataFrame, folder: str, checkpoint: str, k: int = 10, trigger: dict | None = None,
+                       publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Running totals; after each batch the five snapshots.
 
-    One stateful aggregate serves every running mean and snapshot.
+    ``<folder>/totals`` keeps the totals of each (dimension, key) as changes, see
+    ``streaming.totals``.  ``<folder>/snapshots/batch_id=N`` is the snapshot of every topic
+    with keys, as (topic, snapshot), which ``publish`` also gets with the batch id.
     """
-    return dimension_totals(scored_stream_movies(save))
-
-
-def leaderboard_stream(save: DataFrame, folder: str, checkpoint: str, k: int = 10,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Running totals in complete mode; after each batch publish the state and the five snapshots.
-
-    ``<folder>/state/batch_id=N`` is the whole running state after batch N
-    and ``<folder>/snapshots/batch_id=N`` the snapshot of every topic with
-    keys, as (topic, snapshot).  Ranking and encoding run on the aggregated
-    state inside ``foreachBatch``, since a streaming plan cannot rank.
-    """
-    from reelsense.operators.snapshots import snapshots_from_totals
-
-    def write(state: DataFrame, batch_id: int) -> None:
-        # Batches run only when rows arrived.  Writing the state fills the
-        # cache, so the snapshots read it instead of recomputing the stream.
-        state.persist()
+    def write(changed: DataFrame, batch_id: int) -> None:
+        publish_totals(changed, folder + "/totals", batch_id)
+        totals = current_totals(changed.sparkSession, folder + "/totals", upto=batch_id).persist()
         try:
-            publish_batch_once(state, folder + "/state", batch_id, "parquet")
-            publish_batch_once(snapshots_from_totals(state, k), folder + "/snapshots", batch_id, "parquet")
+            publish_batch_once(snapshots_from_totals(totals, k), folder + "/snapshots", batch_id, "parquet")
         finally:
-            state.unpersist()
+            totals.unpersist()
+        if publish:
+            publish(published_batches(changed.sparkSession, folder + "/snapshots", "parquet", SNAPSHOTS, [batch_id]),
+                    batch_id)
 
-    stream = running_totals(save).writeStream.outputMode("complete").foreachBatch(write)
+    stream = dimension_totals(scored_stream_movies(save)).writeStream.outputMode("update").foreachBatch(write)
     return _start(stream, checkpoint, trigger)
 
 

@@ -15,6 +15,7 @@ from reelsense.plans import topics as T
 from reelsense.sinks import published_batches
 from reelsense.sources import topic_stream
 from reelsense.streaming import jobs as S
+from reelsense.streaming.totals import current_totals
 
 DRAIN = {"availableNow": True}
 
@@ -43,12 +44,6 @@ def _reveal(paths, upto):
             os.rename(_hidden(p), p)
 
 
-def _latest(spark, folder):
-    b = published_batches(spark, folder, "parquet")
-    last = b.agg(F.max("batch_id")).first()[0]
-    return b.where(F.col("batch_id") == last).drop("batch_id")
-
-
 def _run(q):
     q.awaitTermination()
     assert q.exception() is None
@@ -75,7 +70,7 @@ def test_snapshots_equal_batch_after_restart(spark, data_root, save_stream_run):
 
 
 def test_running_means_equal_batch(spark, data_root, save_stream_run):
-    state = _latest(spark, save_stream_run + "/state")
+    state = current_totals(spark, save_stream_run + "/totals")
     got = sorted(tuple(r) for r in means_from_totals(state).collect())
     want = sorted(tuple(r)[:5] for r in L.sentiment_by_dimension(spark, f"{data_root}/sf0.01").collect())
     assert got == want
@@ -92,12 +87,12 @@ def test_archive_and_scores_once_across_restart(spark, data_root, tmp_path):
     _reveal(paths, 4)
     _run(S.archive_stream(topic_stream(spark, work, "save", 1), work + "/arch", work + "/ck_a", trigger=DRAIN))
     _run(S.movie_score_stream(topic_stream(spark, work, "save", 1), work + "/sc", work + "/ck_s", trigger=DRAIN))
-    index = published_batches(spark, work + "/arch/index", "parquet")
+    index = published_batches(spark, work + "/arch/lines", "parquet")
     distinct = spark.read.parquet(f"{data_root}/sf0.01/save_messages.parquet").where("value IS NOT NULL") \
         .select("partition", "offset").distinct()
     assert index.count() == distinct.count() == index.select("partition", "offset").distinct().count()
-    lines = published_batches(spark, work + "/arch/lines", "text")
-    assert lines.count() == index.count()
+    assert index.select("line").join(spark.read.parquet(f"{data_root}/sf0.01/save_messages.parquet"),
+                                     F.col("line") == F.col("value"), "left_anti").count() == 0
     scores = published_batches(spark, work + "/sc/scores", "parquet").drop("batch_id")
     want = L.movie_sentiment_score(spark, f"{data_root}/sf0.01")
     assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, want.collect()))
