@@ -40,10 +40,13 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     return members.withColumn("year", F.when(F.col("topic") == "years", F.expr("try_cast(key AS INT)")))
 
 
-def means_from_totals(state: DataFrame) -> DataFrame:
-    """``dimension, key, movies, total, avg_score`` from running (dimension, key, movies, total) rows."""
+def means_from_totals(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``dimension, key, movies, total, avg_score`` from running (dimension, key, movies, total) rows.
+
+    Columns named in ``by`` come first.
+    """
     return (state.where(F.col("dimension") != "global")
-            .select("dimension", "key", "movies", F.col("total").cast("long").alias("total"),
+            .select(*by, "dimension", "key", "movies", F.col("total").cast("long").alias("total"),
                     F.floor(F.col("total") / F.col("movies")).cast("int").alias("avg_score")))
 
 

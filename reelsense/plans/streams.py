@@ -15,11 +15,13 @@ from reelsense.operators.snapshots import (SNAPSHOT_TOPICS, SNAPSHOTS, chart_poi
                                            latest_snapshots, means_from_totals)
 from reelsense.operators.topic_health import with_topic
 from reelsense.plans.archive import archived_value
+from reelsense.plans.leaderboards import SCORED_SAVE_MOVIES_SQL
 from reelsense.plans.sentiment import corpus_key, sentiment_model
 from reelsense.sentiment import model as M
 from reelsense.session import new_run_dir
 from reelsense.sinks import publish_batch_once, published_batch_ids, published_batches
 from reelsense.sources import topic_stream
+from reelsense.streaming import charts
 from reelsense.streaming import jobs as S
 from reelsense.streaming.service import process_until_used_up
 from reelsense.streaming.topics import FolderTopics, batch_stream
@@ -149,3 +151,33 @@ def processing_service(spark: SparkSession, data_dir: str) -> DataFrame:
     process_until_used_up(topic_stream(spark, data_dir, "raw"), M.model_path(spark, corpus_key(spark, data_dir)), topics,
                           run + "/work")
     return topics.latest(spark, SNAPSHOT_TOPICS)
+
+
+def weekly_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly charts of genres, directors, actors and years after streaming the save topic."""
+    run = new_run_dir(spark, "weekly_charts")
+    _await(charts.chart_stream(topic_stream(spark, data_dir, "save"), run + "/out", run + "/checkpoint", DRAIN))
+    return charts.current_charts(spark, run + "/out")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+WEEKLY_CHARTS_SQL = "WITH " + SCORED_SAVE_MOVIES_SQL + """,
+dated AS (SELECT *, CAST(date_trunc('week', ts) AS DATE) AS week FROM movies),
+entries AS (
+    SELECT week, 'genre' AS dimension, unnest(genres) AS key, sentiment_score FROM dated
+    UNION ALL SELECT week, 'actor', unnest(actors), sentiment_score FROM dated
+    UNION ALL SELECT week, 'director', director, sentiment_score FROM dated WHERE director IS NOT NULL
+    UNION ALL SELECT week, 'year', CAST(year AS VARCHAR), sentiment_score FROM dated WHERE year > 0),
+means AS (
+    SELECT week, dimension, key, count(*) AS movies, CAST(sum(sentiment_score) // count(*) AS INTEGER) AS avg_score
+    FROM entries GROUP BY ALL),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week, dimension ORDER BY avg_score DESC,
+        CASE WHEN dimension = 'year' THEN CAST(key AS BIGINT) END, key) AS INTEGER) AS rank
+    FROM means)
+SELECT r.week, r.dimension, r.rank, r.key, r.movies, r.avg_score, p.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked p
+    ON p.week = r.week - INTERVAL 7 DAY AND p.dimension = r.dimension AND p.key = r.key
+WHERE r.dimension = 'genre' OR r.rank <= 10
+"""
