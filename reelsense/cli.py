@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from reelsense.plans import archive, crawl, enrich, leaderboards, pipeline, replay, sentiment, streams, topics
+from reelsense.plans import archive, catalogue, crawl, enrich, leaderboards, pipeline, replay, sentiment, streams, topics
 
-PLAN_MODULES = (leaderboards, topics, sentiment, enrich, crawl, replay, pipeline, archive, streams)
+PLAN_MODULES = (leaderboards, topics, sentiment, enrich, crawl, replay, pipeline, archive, streams, catalogue)
 
 
 def jobs() -> dict:

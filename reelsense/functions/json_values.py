@@ -13,20 +13,18 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-END_MARK = "end of message"
-
 
 def parse_sql(col: str) -> str:
     """SQL giving the variant of a text that is exactly one JSON value; NULL for any other text.
 
     The parser stops after the first value, so the text is parsed as the first
     element of an array with an end mark behind it: text after the value then
-    either breaks the array or moves the mark.  Of members with the same name in
-    one object the last counts.
+    either breaks the array or moves the mark.  The mark is the digest of the text, which the
+    text cannot contain.  Of members with the same name in one object the last counts.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return (f"""transform(array(try_parse_json(concat('[', {col}, ',"{END_MARK}"]'))), p -> CASE """
-            f"WHEN try_variant_get(p, '$[1]', 'string') = '{END_MARK}' AND variant_get(p, '$[2]') IS NULL "
+    return (f"""transform(array(try_parse_json(concat('[', {col}, ',"', md5({col}), '"]'))), p -> CASE """
+            f"WHEN try_variant_get(p, '$[1]', 'string') = md5({col}) AND variant_get(p, '$[2]') IS NULL "
             "THEN variant_get(p, '$[0]') END)[0]")
 
 

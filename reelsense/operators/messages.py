@@ -39,7 +39,7 @@ def _reviews_check(v: str) -> str:
     return f"({J.is_array_sql(t)} AND forall(variant_get({v}, '$.reviews', 'array<variant>'), {element_ok}))"
 
 
-def _field_checks(v: str) -> dict[str, str]:
+def field_checks(v: str) -> dict[str, str]:
     """SQL predicate per movie field of the enriched (save topic) format."""
     def t(path: str) -> str:
         return J.type_of(v, path)
@@ -68,7 +68,7 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
     """
     v = "__v"
     parsed = messages.select(*keep, F.col(value_col).alias("__value"), J.parse(value_col).alias(v))
-    checks = _field_checks(v)
+    checks = field_checks(v)
     reason = ("CASE WHEN __value IS NULL THEN 'null' "
               f"WHEN NOT {J.is_object_sql(J.type_of(v))} THEN 'json' "
               + " ".join(f"WHEN NOT ({checks[f]}) THEN 'field:{f}'" for f in DECODE_ORDER)

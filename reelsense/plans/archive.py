@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from reelsense.operators.snapshots import leaderboard_snapshots
 from reelsense.plans.leaderboards import MOVIES_FROM_MESSAGES_SQL
 from reelsense.plans.pipeline import label_movie_reviews
 from reelsense.plans.sentiment import sentiment_model
-from reelsense.session import new_run_dir
-from reelsense.sinks import publish_by_topic, write_table
+from reelsense.session import new_run_dir, rename
+from reelsense.sinks import batch_folder, publish_by_topic, published_batch_ids, write_table
 from reelsense.sources import read_table
 
 
@@ -60,6 +63,52 @@ def reclassify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(run + "/topics").select("topic", F.col("value").alias("snapshot"))
 
 
+def archived_batches(lines: DataFrame) -> DataFrame:
+    """``day, batch, message, path`` of archive lines, batch and its UTC day from the folder's milliseconds."""
+    millis = F.regexp_extract("path", "^/archive/save-([0-9]+)[.]txt/part-[0-9]+$", 1)
+    batch = F.expr("try_cast(millis AS bigint)")
+    day = F.date_from_unix_date(F.floor(F.col("batch") / F.lit(86_400_000)).cast("int"))
+    return (lines.select("path", archived_value("line").alias("message"), millis.alias("millis"))
+            .withColumn("batch", batch).select(day.alias("day"), "batch", "message", "path"))
+
+
+COMPACTED = "day date, batch long, message string"
+
+
+def compact_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Adds the lines of archive files not yet in ``folder`` to it, by day, and returns all lines there.
+
+    A run writes its days and the list of the files they came from under one new name and moves
+    both into place together, so a run that fails adds nothing and a second run finds no
+    file left to add.  Days are written in as few files as their size allows.  The archive itself is
+    only read.
+    """
+    spark = lines.sparkSession
+    done = published_batch_ids(spark, folder)
+    batches = archived_batches(lines)
+    if done:
+        known = spark.read.schema("path string").parquet(*[f"{batch_folder(folder, n)}/files" for n in done])
+        batches = batches.join(known, "path", "left_anti")
+    number = done[-1] + 1 if done else 0
+    staging = f"{folder}/_staging/{uuid.uuid4().hex[:12]}"
+    batches.select("path").distinct().write.parquet(staging + "/files")
+    added = spark.read.schema("path string").parquet(staging + "/files")
+    if not added.isEmpty():
+        batches.drop("path").hint("rebalance", "day").write.partitionBy("day").parquet(staging + "/lines")
+        if not rename(spark, staging, batch_folder(folder, number)):
+            raise OSError(f"could not move batch {number} into {folder}; another run may have added it")
+        done.append(number)
+    if not done:
+        return spark.createDataFrame([], COMPACTED)
+    read = [spark.read.schema(COMPACTED).parquet(f"{batch_folder(folder, n)}/lines") for n in done]
+    return reduce(DataFrame.unionByName, read).select("day", "batch", "message")
+
+
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the save topic, one small folder every two seconds, as one partition a day."""
+    return compact_lines(read_table(spark, data_dir, "archive_lines"), new_run_dir(spark, "compact_archive"))
+
+
 def archive_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive batch folder: its lines, and how many repeat a line of a folder with smaller millis.
 
@@ -106,3 +155,12 @@ f AS (SELECT *, min(millis) OVER (PARTITION BY line) AS first_millis FROM m)
 SELECT folder, millis, count(*) AS lines, count(*) FILTER (WHERE first_millis < millis) AS repeated
 FROM f GROUP BY folder, millis
 """
+
+COMPACT_ARCHIVE_SQL = """
+WITH batches AS (
+    SELECT line, TRY_CAST(nullif(regexp_extract(path, '^/archive/save-([0-9]+)[.]txt/part-[0-9]+$', 1), '') AS BIGINT) AS batch
+    FROM archive_lines)
+SELECT CAST(DATE '1970-01-01' + CAST(batch // 86400000 AS INTEGER) AS DATE) AS day, batch,
+    CASE WHEN starts_with(line, '(null,') AND ends_with(line, ')') THEN line[7:-2] ELSE line END AS message
+FROM batches
+"""
