@@ -130,7 +130,7 @@ def _meetings(keys: DataFrame) -> DataFrame:
 
 
 def _rare_meetings(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """``row, pick``: all pairs of rows of different classes (``row, component``) that can be similar enough.
+    """``a, b``: all pairs of rows of different classes (``row, component``) that can be similar enough.
 
     Two sets as similar as the threshold differ in at most a fifth of each, so they
     share one of the rarest shingles of both, if so many and one more are taken.
@@ -149,7 +149,7 @@ def _rare_meetings(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
                         F.col("n").alias("pick_n"), F.col("left").alias("pick_left"))
     overlap = (F.col("n") + F.col("pick_n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     return rare.join(other, "shingle").where((F.col("row") < F.col("pick")) & (F.col("component") != F.col("pick_component"))
-                                             & (F.least("left", "pick_left") >= overlap)).select("row", "pick")
+                                             & (F.least("left", "pick_left") >= overlap)).select(F.col("row").alias("a"), F.col("pick").alias("b"))
 
 
 def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
@@ -188,7 +188,8 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
         "row", "band", F.coalesce("component", "row").alias("component"))
     mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     unsettled = _stored(named.join(mixed, "band", "left_semi").select("row", "component").distinct())
-    found = _links(_likely(_rare_meetings(unsettled, sets), signed), sets)
+    # Pairs that share a rare shingle are so close to the threshold that signatures would rule out hardly any.
+    found = _links(_stored(_rare_meetings(unsettled, sets).distinct()), sets)
     return components if found.isEmpty() else connected_components(links.union(found))
 
 
