@@ -7,23 +7,25 @@ search that empties the least filled bins.  It moves a piece, exchanges one
 piece for a shorter one or two pieces for one, always from an emptier to a
 fuller bin, so the sum of squared fills grows with every step and the search
 ends.  Each task leaves at most a bin or so more than one packing of all pieces.
+
+Rows that repeat an id are documents of their own; ids may be null.  Pieces of equal length
+are taken in the order in which they come.  An empty table gives no sequence.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.tasks import ship_with_tasks
 from reelsense.llm.text import text_or_empty
-from reelsense.llm.tokens import broadcast_vocabulary, encoding, token_ids
+from reelsense.llm.tokens import Encoder, broadcast_vocabulary
 from reelsense.session import materialize
 from reelsense.sources.tables import read_table
 
@@ -45,21 +47,22 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_dir
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_dir)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoding(vocabulary.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = np.append(token_ids(encoder, text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+            for at, text in enumerate(batch.column("text")):
+                ids = np.append(encoder.ids(text.as_py()), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
-                rows += [(doc_id, i, start, end - start, zlib.crc32(ids[start:end]))
+                rows += [(at, i, start, end - start, zlib.crc32(ids[start:end]))
                          for i, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
-            pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield pieces.astype({"doc_id": "Int64"})
+            at, piece, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(piece.astype(np.int32)),
+                                              *map(pa.array, numbers)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInPandas(cut, PIECES)
+    return texts.mapInArrow(cut, PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -84,6 +87,22 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def offers(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct totals of one or two pieces with these sizes, and for each one choice of pieces (-1: none).
+
+    Pieces of equal size are alike, so one pair for each total stands for all pairs.
+    """
+    distinct, first, counts = np.unique(sizes, return_index=True, return_counts=True)
+    low, high = np.triu_indices(len(distinct))
+    apart = (low != high) | (counts[low] > 1)
+    low, high = low[apart], high[apart]
+    # The second of two pieces of one size is the next one of that size.
+    second = np.array([first[b] if a != b else np.flatnonzero(sizes == distinct[a])[1] for a, b in zip(low, high)], np.int64)
+    totals, at = np.unique(np.concatenate([distinct, distinct[low] + distinct[high]]), return_index=True)
+    pieces = np.concatenate([np.stack([first, np.full(len(first), -1)], 1), np.stack([first[low], second], 1)])
+    return totals, pieces[at]
+
+
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Local search: empties bins, least filled first, by moves and exchanges that increase the squared fill."""
     fewest = -(-int(lengths.sum()) // capacity)
@@ -100,17 +119,17 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
             break
         while fill[source]:
             own = np.flatnonzero((owner == source) & (piece >= 0))
-            best = (0, None, None)
-            for given in [(i,) for i in own] + list(combinations(own[:32], 2)):
-                gain = int(size[list(given)].sum()) - size
-                fits = (gain > 0) & (gain <= capacity - fill[owner]) & (fill[owner] >= fill[source]) & (owner != source)
-                if fits.any() and (at := int(np.argmax(np.where(fits, gain, 0)))) >= 0 and gain[at] > best[0]:
-                    best = (int(gain[at]), given, at)
-            gain, given, taken = best
-            if not gain:
+            totals, choices = offers(size[own])
+            # For every piece elsewhere, the largest total that fits in its place.
+            largest = np.searchsorted(totals, size + capacity - fill[owner], "right") - 1
+            gains = np.where((largest >= 0) & (owner != source) & (fill[owner] >= fill[source]), totals[largest] - size, 0)
+            taken = int(gains.argmax())
+            gain = int(gains[taken])
+            if gain <= 0:
                 break
+            given = own[choices[largest[taken]][choices[largest[taken]] >= 0]]
             target = owner[taken]
-            owner[list(given)] = target
+            owner[given] = target
             if piece[taken] >= 0:
                 owner[taken] = source
             fill[target] += gain
@@ -133,21 +152,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_task: in
     pieces = materialize(pieces)
     tasks = -(-pieces.count() // pieces_per_task) or 1
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if len(batch)]
         if not rows:
             return
-        table = pd.concat(rows, ignore_index=True)
-        lengths = table["length"].to_numpy(dtype=np.int64)
+        table = pa.Table.from_batches(rows).combine_chunks()
+        lengths = table["length"].to_numpy()
         bins = empty_bins(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset = np.empty(len(table), np.int64), np.empty(len(table), np.int64)
         for number, members in enumerate(bins):
             sequence[members] = number
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
-        yield table.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
+        sequence += TaskContext.get().partitionId() << 32
+        yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks).mapInPandas(fill, schema)
+    return pieces.repartition(tasks).mapInArrow(fill, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
