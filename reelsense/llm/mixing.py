@@ -15,6 +15,7 @@ domains, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.ml import Pipeline
@@ -55,7 +56,7 @@ def domain_percentages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     words = _words(docs, id_col, text_col)
     tokens = F.size("words").cast("long").alias("tokens")
     if len(domains) < 2:
-        return materialize(words.select("doc_id", tokens, F.array(*[F.lit(100)] * len(domains)).alias("percent"))), domains
+        return materialize(words.select("doc_id", tokens, F.array(*[F.lit(100)] * len(domains)).cast("array<int>").alias("percent"))), domains
     sample = docs.join(F.broadcast(chosen.select(F.col("doc_id").alias("chosen_id")).distinct()),
                        F.col(id_col) == F.col("chosen_id"), "left_semi")
     examples = materialize(_words(sample, id_col, text_col).join(F.broadcast(chosen), "doc_id")).cache()
@@ -83,7 +84,8 @@ def fit_rates(percentages: DataFrame, domains: list[str], weights: dict[str, flo
     ``total_tokens`` defaults to a little over the least total at which no domain has
     to give up tokens.  Domains without any token keep none; domains without a weight are
     aimed at 0.  Each step lowers the squared distances from the targets, each
-    divided by the domain's present size, which allows steps of length 1.
+    divided by the domain's present size, which allows steps of length 1.  If the
+    targets are out of reach, a warning gives the distances that remain.
     """
     cells = materialize(percentages.groupBy("percent").agg(F.sum("tokens").alias("tokens"))).cache()
 
@@ -104,6 +106,10 @@ def fit_rates(percentages: DataFrame, domains: list[str], weights: dict[str, flo
         excess = [(now - goal) / n if n else 0.0 for now, goal, n in zip(reached, targets, present)]
         rate = F.greatest(F.lit(0.0), rate - _weighed(excess))
         reached = totals(rate)
+    missed = {d: now / goal - 1 if goal else now for d, now, goal in zip(domains, reached, targets)
+              if abs(now - goal) > CLOSE_ENOUGH * max(goal, 1.0)}
+    if missed:
+        warnings.warn(f"no rates reach the wanted shares; relative distance of each domain: {missed}", stacklevel=2)
     cells.unpersist()
     return rate
 
