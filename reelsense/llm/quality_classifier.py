@@ -23,8 +23,8 @@ from reelsense.llm.text import once, text_or_empty, words_of
 from reelsense.session import materialize
 from reelsense.sources.tables import read_table
 
-MAX_TRAINING_DOCS = 3_000
-WORD_FEATURES = 1 << 10
+MAX_TRAINING_DOCS = 4_000
+WORD_FEATURES = 1 << 11
 STRUCTURE_FEATURES = 1 << 9
 RANK = 4
 TRAINING_TASKS = 4  # the bounded sample is small; more tasks would only add overhead to every step
@@ -89,12 +89,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     score means that label 1 is likelier; ``predicted`` is 1 from a score of 0.7.
     Null texts count as empty and get a score like any other.  Without labels of
     both kinds there is nothing to learn and every score is the share of
-    label 1, or 1 without any labels.
+    label 1, or 1 without any labels.  Rows that repeat an id are scored each;
+    columns of ``docs`` other than id, text and ``metadata`` are not read.
     """
     chosen = F.broadcast(labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
                          .select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("label"))
                          .distinct().orderBy(F.xxhash64("labelled"), "label").limit(max_training_docs))
-    sample = docs.join(chosen, F.col(id_col) == F.col("labelled"))
+    read = [c for c in dict.fromkeys((id_col, text_col, *metadata)) if c in docs.columns]
+    sample = docs.select(*read).join(chosen, F.col(id_col) == F.col("labelled"), "left_semi")
     named = describe(docs, id_col, text_col, metadata)
     examples = materialize(describe(sample, id_col, text_col, metadata).join(
         chosen, F.col("doc_id") == F.col("labelled")).drop("labelled"))
