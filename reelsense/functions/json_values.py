@@ -11,6 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+LARGEST_VARIANT = 100_000_000  # bytes of text; Spark gives up on VARIANT values above 128 MiB
 
 
 
@@ -33,6 +34,12 @@ def parse(col: str) -> Column:
     return F.expr(parse_sql(col))
 
 
+def split_array(col: str) -> Column:
+    """The elements of a text that is one JSON array, each parsed by itself; null for any other text."""
+    whole = F.col(col).rlike(r"^\s*\[") & F.substring(F.rtrim(F.col(col)), -1, 1).eqNullSafe("]")
+    return F.when(whole, F.transform(F.from_json(col, "array<string>"), lambda element: F.try_parse_json(element)))
+
+
 def type_of(variant_sql: str, path: str = "$") -> str:
     """SQL giving the JSON type name at ``path``; NULL when the member is absent."""
     if path == "$":

@@ -31,18 +31,26 @@ class _Members(list):
     """The (name, value) pairs of one JSON object, in file order."""
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def split_members(content: str | None) -> tuple[str | None, list[tuple[int, str, str]]]:
-    """``(error, members)`` of one file: members as (position, key, JSON text), later duplicates winning."""
+    """``(error, members)`` of one file: members as (position, key, JSON text), later duplicates winning.
+
+    The texts are ASCII, so an escaped half of a surrogate pair stays as it is; in a key, which is
+    no JSON text, it becomes a question mark.
+    """
     if content is None:
         return "null", []
     try:
-        pairs = json.loads(content, object_pairs_hook=_Members)
+        pairs = json.loads(content, object_pairs_hook=_Members, parse_constant=_refuse)
     except ValueError:
         return "json", []
     if not isinstance(pairs, _Members):
         return "not_object", []
     last = {k: i for i, (k, _) in enumerate(pairs)}
-    members = [(i, k, json.dumps(_rebuild(v), ensure_ascii=False)) for i, (k, v) in enumerate(pairs) if last[k] == i]
+    members = [(i, k.encode("utf-8", "replace").decode(), json.dumps(_rebuild(v))) for i, (k, v) in enumerate(pairs) if last[k] == i]
     return None, members
 
 

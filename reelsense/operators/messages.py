@@ -98,18 +98,23 @@ def decode_movies(messages: DataFrame, value_col: str = "value", keep: tuple[str
     return with_reason.select(*keep, F.inline(F.array(record)))
 
 
-def normalize_payloads(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def normalize_payloads(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                       parsed_whole: int = J.LARGEST_VARIANT) -> DataFrame:
     """Split each message into movie objects, one row per object.
 
     An object gives item 0; an array gives one row per element that is an
     object, ``item`` being its index.  Null, blank, malformed and other JSON
-    values give no rows.  ``movie_v`` is the object as a VARIANT.
+    values give no rows.  ``movie_v`` is the object as a VARIANT.  An array of more than
+    ``parsed_whole`` bytes is too large for one VARIANT: it is split into the texts of its elements
+    first and each is parsed by itself.
     """
     v = J.parse("value")
     kind = F.expr("schema_of_variant(__v)")
-    parsed = messages.select(*keep, v.alias("__v")).where(F.col("__v").isNotNull())
+    large = F.when(F.octet_length("value") > parsed_whole, J.split_array("value"))
+    parsed = (messages.select(*keep, F.when(large.isNull(), v).alias("__v"), large.alias("__large"))
+              .where("__v IS NOT NULL OR __large IS NOT NULL"))
     elements = F.when(kind.like("OBJECT%"), F.array(F.col("__v"))).when(
-        kind.like("ARRAY%"), F.expr("variant_get(__v, '$', 'array<variant>')"))
+        kind.like("ARRAY%"), F.expr("variant_get(__v, '$', 'array<variant>')")).otherwise(F.col("__large"))
     exploded = parsed.select(*keep, F.posexplode(elements).alias("item", "movie_v"))
     return exploded.where(F.expr("coalesce(schema_of_variant(movie_v) LIKE 'OBJECT%', false)")) \
         .withColumn("item", F.col("item").cast("int"))

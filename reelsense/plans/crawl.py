@@ -45,7 +45,9 @@ def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed name with ``found`` and the movie fields (null unless found)."""
-    urls = _crawl_urls(spark, data_dir)
+    # Names without a hit get urls of their own that match nothing; null urls would all be joined in one task.
+    nowhere = F.concat(F.lit("none "), "name")
+    urls = _crawl_urls(spark, data_dir).withColumns({c: F.coalesce(c, nowhere) for c in ("title_url", "reviews_url")})
     status = _statuses(spark, data_dir)
     latest = _latest_film_pages(spark, data_dir)
     titles = P.title_pages(latest).withColumnRenamed("url", "title_url")
@@ -220,6 +222,37 @@ def page_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__l.status").alias("last_status"), "first_fetch", "last_fetch")
 
 
+def page_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each film page's latest good fetch against the newest fetch of all, stalest first.
+
+    Pages that were never fetched well have no age and come before all others.
+    """
+    pages = read_table(spark, data_dir, "film_pages").select("url", "status", "fetched_at")
+    newest = pages.agg(F.max(F.unix_micros("fetched_at"))).scalar()
+    last_good = F.max(F.when(F.col("status") == 200, F.col("fetched_at")))
+    return (pages.groupBy("url").agg(last_good.alias("last_good"))
+            .withColumn("age_us", newest - F.unix_micros("last_good"))
+            .orderBy(F.col("age_us").desc_nulls_first(), "url"))
+
+
+def _plain_name(text: str) -> F.Column:
+    """A name without differences in letter case and white space."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
+def suspect_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed films whose looked-up page names another film or none: ``row_pos, name, title, reason``.
+
+    The lookup takes the first search hit unseen, so these films' budgets would be joined to
+    the wrong reviews.
+    """
+    looked_up = (_valid_rows(spark, data_dir).select("row_pos", "name")
+                 .join(_assembled(spark, data_dir).where("found").select("name", "title"), "name"))
+    bare = looked_up.withColumn("bare", F.regexp_replace("title", r"(?U)\s*\([0-9]{4}\)\z", ""))
+    return (bare.where(_plain_name("name") != _plain_name("bare"))
+            .select("row_pos", "name", "title", F.when(F.col("title") == "", "untitled").otherwise("other").alias("reason")))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 # HTML text of a fragment column: tags removed, the entities the crawl uses decoded.
@@ -328,3 +361,9 @@ SELECT site, url, count(*) AS fetches, CAST(sum(CASE WHEN status <> 200 THEN 1 E
        arg_max(status, fetched_at) AS last_status, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM f GROUP BY site, url
 """
+
+PAGE_FRESHNESS_SQL = """
+SELECT url, max(fetched_at) FILTER (status = 200) AS last_good,
+    epoch_us((SELECT max(fetched_at) FROM film_pages)) - epoch_us(max(fetched_at) FILTER (status = 200)) AS age_us
+FROM film_pages GROUP BY url
+"""

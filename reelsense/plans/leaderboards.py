@@ -157,18 +157,19 @@ def genre_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("__q")[1].cast("long").alias("p90")))
 
 
-def actor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Actors named in at least ``share`` of all actor entries, with their entry counts.
+def actor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Actors named in at least ``share`` of all actor entries, with their approximate counts.
 
-    Counts combine per task before the shuffle, so each task holds one
-    counter per actor it saw and the reducers spill when needed; the total T
-    is an ungrouped sum used as a scalar subquery.
+    Each task keeps a sketch of at most ``tracked`` actors, and sketches merge, so memory does
+    not grow with the number of actors.  With the defaults counts are off by under 0.05% of
+    all entries; an actor with less than half the share never appears.
     """
-    movies = scored_save_movies(spark, data_dir)
-    counts = (movies.select(F.explode("actors").alias("actor"))
-              .groupBy("actor").agg(F.count(F.lit(1)).alias("count")))
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * F.lit(share)).select("actor", "count")
+    entries = scored_save_movies(spark, data_dir, ["actors"]).select(F.explode("actors").alias("actor"))
+    at_most = int(2 / share)  # no more actors can have half the share
+    sketch = entries.agg(F.count(F.lit(1)).alias("total"),
+                         F.expr(f"approx_top_k(actor, {at_most}, {tracked})").alias("top"))
+    return (sketch.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * F.lit(0.75 * share))
+            .select(F.col("item").alias("actor"), "count"))
 
 
 def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:

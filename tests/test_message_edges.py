@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelsense.functions import html as H
+from reelsense.operators.dumps import split_members
 from reelsense.operators.messages import decode_movies, normalize_payloads, payload_kinds
 from reelsense.operators.pages import budget_rows
 
@@ -38,3 +39,22 @@ def test_single_quoted_link_and_bare_less_than(spark):
     assert df.select(H.first_result_href(F.col("html"))).first()[0] == "/title/1"
     found = H.review_candidates("<div><h2>I <3 it, Me < You</h2>\n<img alt='8/10'></div>\n<p>B</p>\n")
     assert len(found) == 1
+
+
+def test_text_that_holds_an_end_mark_is_refused(spark):
+    df = spark.createDataFrame([(0, 0, MOVIE % 1 + ',"end of message"]')], "partition int, offset long, value string")
+    assert decode_movies(df).first()["reason"] == "json"
+
+
+def test_large_arrays_are_split_before_parsing(spark):
+    values = ['[%s, 5, {"title": "b]"}, [], null, "{}"]' % (MOVIE % 1), MOVIE % 1, "[]", "[1] x", '{"a": [1]}', " [{}] ", None]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
+    whole, split = ({(r["offset"], r["item"], r["movie"]) for r in normalize_payloads(df, parsed_whole=size)
+                     .select("offset", "item", F.to_json("movie_v").alias("movie")).collect()} for size in (10**8, 0))
+    assert len(whole) == 5 and whole == split - {(0, 5, "{}")}  # a string that holds an object cannot be told apart
+
+
+def test_dump_members_keep_half_surrogates_and_refuse_nan():
+    error, members = split_members('{"a\\ud800": {"title": "x\\ud83d"}, "b": {"title": "é"}}')
+    assert error is None and members == [(0, "a?", '{"title": "x\\ud83d"}'), (1, "b", '{"title": "\\u00e9"}')]
+    assert split_members('{"a": {"score": NaN}}') == ("json", [])
