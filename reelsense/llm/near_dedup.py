@@ -37,6 +37,7 @@ BANDS, ROWS = 25, 5
 # An estimate from 125 coordinates is off by 0.036 (one standard deviation) at the threshold.
 DOUBT = 0.2
 WORDS_AT_ONCE = 200_000
+FILTER_BITS = 1 << 24
 
 _SIGNED = "doc_id long, hash long, signature array<smallint>"
 
@@ -170,6 +171,19 @@ def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
     return _stored(compared.where(F.col("common") >= SIMILARITY * either).select("a", "b"))
 
 
+def _mostly(table: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
+    """The rows of ``table`` that may have a partner in ``wanted``, told by one bit for each value of a hash.
+
+    It spares most texts the shuffle of the join that follows.  The bits take ``FILTER_BITS`` at
+    most, whatever the size of the tables.
+    """
+    value = F.pmod(F.xxhash64(*by), F.lit(FILTER_BITS))
+    bits = (wanted.select(value.alias("value")).groupBy(F.floor(F.col("value") / 64).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(value % 64 AS INT))")).alias("bits")))
+    marked = table.join(F.broadcast(bits), F.floor(value / 64) == F.col("word"))
+    return marked.where(F.getbit("bits", (value % 64).cast("int")) == 1).drop("word", "bits")
+
+
 def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame:
     """``node, component`` of all linked rows among ``keys`` (``row, band``)."""
     meetings = _stored(_meetings(keys))
@@ -179,7 +193,7 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
     compared = likely.select(F.explode(F.array("a", "b")).alias("row")).union(crowded.select("row")).distinct()
     compared = _stored(signed.join(compared, "row", "left_semi").select("doc_id", "hash", "row"))
     # Rows repeated whole have one set.
-    texts = source.join(compared, ["doc_id", "hash"]).select("row", "text").dropDuplicates(["row"])
+    texts = _mostly(source, compared, ["doc_id", "hash"]).join(compared, ["doc_id", "hash"]).select("row", "text").dropDuplicates(["row"])
     sets = _stored(once(texts, words=words_of(F.col("text"))).select("row", _shingle_set(F.col("words")).alias("shingles")))
     links = _links(likely, sets)
     components = _stored(connected_components(links))
