@@ -44,43 +44,47 @@ def latest_status(pages: DataFrame) -> DataFrame:
             .select("url", F.col("__l.status").alias("status")))
 
 
-def budget_rows(latest_budget_pages: DataFrame) -> DataFrame:
-    """``row_pos, page_url, name, budget, gross, valid`` from the latest good listing pages.
+def listed_films(pages: DataFrame, key: str = "url") -> DataFrame:
+    """``page, place, name, budget, gross`` of every row of the good listing pages; money that does not parse is null.
 
-    Cells of a page form rows of six.  Pages order by the number ending the
-    url (0 without one), then by url; row_pos numbers rows over all pages, shifted per page by the rows of
-    the pages before it.
+    Cells of a page form rows of six, numbered by ``place``.  ``page`` is the column ``key``.
     """
-    pages = (latest_budget_pages.where(F.col("status") == 200)
-             .select(F.col("url").alias("page_url"),
-                     F.coalesce(F.regexp_extract("url", r"(\d+)$", 1).try_cast("long"), F.lit(0)).alias("__page_no"),
-                     H.td_cells(F.col("html")).alias("__cells")))
-    rows = pages.select("page_url", "__page_no", "__cells",
-                        F.explode(F.sequence(F.lit(0), F.floor(F.size("__cells") / 6).cast("int"))).alias("__i"))
-    rows = rows.where(F.col("__i") * 6 + 6 <= F.size("__cells"))
+    cells = pages.where(F.col("status") == 200).select(F.col(key).alias("page"), H.td_cells(F.col("html")).alias("__cells"))
+    rows = cells.select("page", "__cells",
+                        F.explode(F.sequence(F.lit(0), F.floor(F.size("__cells") / 6).cast("int"))).alias("place"))
+    rows = rows.where(F.col("place") * 6 + 6 <= F.size("__cells"))
 
     def cell(k: int) -> Column:
-        return F.get(F.col("__cells"), F.col("__i") * 6 + (k - 1))
+        return F.get(F.col("__cells"), F.col("place") * 6 + (k - 1))
 
-    parsed = rows.select(
-        "page_url", "__page_no", "__i",
-        clean_name(H.text_of(cell(3))).alias("name"),
-        parse_dollars(H.text_of(cell(4))).alias("__budget"),
-        parse_dollars(H.text_of(cell(6))).alias("__gross"),
-    )
-    valid = F.col("__budget").isNotNull() & F.col("__gross").isNotNull()
-    numbered = global_index(parsed, "__page_no", [F.col("page_url"), F.col("__i")], "row_pos")
+    return rows.select("page", "place", clean_name(H.text_of(cell(3))).alias("name"),
+                       parse_dollars(H.text_of(cell(4))).alias("budget"), parse_dollars(H.text_of(cell(6))).alias("gross"))
+
+
+def budget_rows(latest_budget_pages: DataFrame) -> DataFrame:
+    """``row_pos, page_url, name, budget, gross, valid`` from the latest good listing pages.
+
+    Pages order by the number ending the url (0 without one), then by url; row_pos numbers rows over all
+    pages, shifted per page by the rows of the pages before it.
+    """
+    page_no = F.coalesce(F.regexp_extract("page", r"(\d+)$", 1).try_cast("long"), F.lit(0))
+    parsed = listed_films(latest_budget_pages).withColumn("__page_no", page_no)
+    valid = F.col("budget").isNotNull() & F.col("gross").isNotNull()
+    numbered = global_index(parsed, "__page_no", [F.col("page"), F.col("place")], "row_pos")
     return numbered.select(
-        F.col("row_pos").cast("int").alias("row_pos"), "page_url", "name",
-        F.when(valid, F.col("__budget")).alias("budget"), F.when(valid, F.col("__gross")).alias("gross"),
+        F.col("row_pos").cast("int").alias("row_pos"), F.col("page").alias("page_url"), "name",
+        F.when(valid, F.col("budget")).alias("budget"), F.when(valid, F.col("gross")).alias("gross"),
         valid.alias("valid"))
 
 
-def search_hits(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFrame:
-    """``url, hit, title_id`` for every search page whose latest fetch is good."""
+def search_hits(latest_film_pages: DataFrame, site: str = FILM_SITE, key: str = "url") -> DataFrame:
+    """``url, hit, title_id`` for every search page whose latest fetch is good.
+
+    Here and below, ``url`` holds the column ``key``: pages with several fetches are told apart by another one.
+    """
     pages = latest_film_pages.where(F.col("url").startswith(site + "/find?") & (F.col("status") == 200))
     hit = H.first_result_href(F.col("html"))
-    return pages.select("url", hit.alias("hit")).withColumn("title_id", title_id(F.col("hit")))
+    return pages.select(F.col(key).alias("url"), hit.alias("hit")).withColumn("title_id", title_id(F.col("hit")))
 
 
 def search_url(name: Column, site: str = FILM_SITE) -> Column:
@@ -131,7 +135,7 @@ def _review_batches(batches):
                                          schema=schema)
 
 
-def title_pages(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFrame:
+def title_pages(latest_film_pages: DataFrame, site: str = FILM_SITE, key: str = "url") -> DataFrame:
     """``url, title, genres, score, year, director, actors`` of good title pages, with the crawler's defaults.
 
     title: <title> text minus its last seven characters ('' if missing or
@@ -139,7 +143,8 @@ def title_pages(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFram
     '' if missing; actors trimmed with every comma removed.
     """
     pattern = "^" + site.replace(".", r"\.") + r"/title/[^/?]+/\?"
-    pages = latest_film_pages.where(F.col("url").rlike(pattern) & (F.col("status") == 200)).select("url", "html")
+    pages = latest_film_pages.where(F.col("url").rlike(pattern) & (F.col("status") == 200)).select(
+        F.col(key).alias("url"), "html")
     raw = pages.mapInArrow(_title_batches, _TITLE_FIELDS)
     return raw.select(
         "url",
@@ -152,10 +157,10 @@ def title_pages(latest_film_pages: DataFrame, site: str = FILM_SITE) -> DataFram
     )
 
 
-def review_pages(latest_film_pages: DataFrame) -> DataFrame:
+def review_pages(latest_film_pages: DataFrame, key: str = "url") -> DataFrame:
     """``url, review_pos, title, score, content`` of the rated reviews of good reviews pages."""
     pages = latest_film_pages.where(F.col("url").endswith("/reviews?ref_=tt_urv") & (F.col("status") == 200)) \
-        .select("url", "html")
+        .select(F.col(key).alias("url"), "html")
     raw = pages.mapInArrow(_review_batches, _REVIEW_FIELDS)
     rated = F.filter("candidates", lambda c: parse_review_rating(c["alt"]).isNotNull())
     return raw.select("url", F.posexplode(rated).alias("review_pos", "r")).select(

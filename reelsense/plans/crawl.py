@@ -26,17 +26,19 @@ def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _budget_rows(spark, data_dir).where(F.col("valid")).drop("valid")
 
 
+def _with_page_urls(hits: DataFrame, site: str = P.FILM_SITE) -> DataFrame:
+    """Adds the urls of the title and reviews pages that a search hit leads to; null without a hit."""
+    reviews_url = F.concat(F.lit(site + "/title/"), F.col("title_id"), F.lit("/reviews?ref_=tt_urv"))
+    return (hits.withColumn("title_url", F.when(F.col("hit").isNotNull(), F.concat(F.lit(site), F.col("hit"))))
+            .withColumn("reviews_url", F.when(F.col("hit").isNotNull(), reviews_url)))
+
+
 def _crawl_urls(spark: SparkSession, data_dir: str, site: str = P.FILM_SITE) -> DataFrame:
     names = _valid_rows(spark, data_dir).select("name").distinct()
     hits = P.search_hits(_latest_film_pages(spark, data_dir), site).select(
         F.col("url").alias("search_url"), "hit", "title_id")
     urls = names.withColumn("search_url", P.search_url(F.col("name"), site)).join(hits, "search_url", "left")
-    return urls.select(
-        "name", "search_url",
-        F.when(F.col("hit").isNotNull(), F.concat(F.lit(site), F.col("hit"))).alias("title_url"),
-        F.when(F.col("hit").isNotNull(),
-               F.concat(F.lit(site + "/title/"), F.col("title_id"), F.lit("/reviews?ref_=tt_urv"))).alias("reviews_url"),
-        "hit")
+    return _with_page_urls(urls, site).select("name", "search_url", "title_url", "reviews_url", "hit")
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
