@@ -144,3 +144,19 @@ def raw_reviews(movies: DataFrame) -> DataFrame:
                     F.col("review_pos").cast("int").alias("review_pos"),
                     F.expr("CASE WHEN schema_of_variant(variant_get(review_v, '$.content')) = 'STRING' "
                            "THEN variant_get(review_v, '$.content', 'string') END").alias("content")))
+
+
+def rated_texts(movies: DataFrame) -> DataFrame:
+    """``text, y``: each different review text of raw movies, labelled by its stars.
+
+    7 or more is positive (1), 4 or less negative (0); reviews between or without a number are left out, as
+    are texts rated both ways.
+    """
+    elements = F.expr("CASE WHEN schema_of_variant(variant_get(movie_v, '$.reviews')) LIKE 'ARRAY%' "
+                      "THEN variant_get(movie_v, '$.reviews', 'array<variant>') END")
+    stars = F.expr(f"CASE WHEN {J.is_number_sql(J.type_of('r', '$.score'))} THEN try_variant_get(r, '$.score', 'double') END")
+    content = F.expr(f"CASE WHEN {J.is_string_sql(J.type_of('r', '$.content'))} THEN variant_get(r, '$.content', 'string') END")
+    rated = (movies.select(F.explode(elements).alias("r")).select(content.alias("text"), stars.alias("stars"))
+             .select("text", F.when(F.col("stars") >= 7, 1).when(F.col("stars") <= 4, 0).alias("y"))
+             .where("text IS NOT NULL AND y IS NOT NULL"))
+    return rated.groupBy("text").agg(F.min("y").alias("y"), F.max("y").alias("__most")).where("y = __most").drop("__most")
