@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from importlib.resources import files
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelsense.llm import exact_dedup
 from reelsense.llm.chat_format import conversation_digests, escape, prefix_examples, unescape
 from reelsense.llm.exact_dedup import drop_exact_copies, exact_copies
 from reelsense.llm.lcp_merge import front_code, merge_runs
@@ -33,6 +36,26 @@ def test_exact_copies_keep_longest_then_smallest_id(spark):
     assert exact_copies(df.limit(0)).count() == 0
 
 
+def test_texts_with_equal_hashes_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "content_hash", lambda: F.encode(F.substring("normalised", 1, 1), "UTF-8"))
+    df = spark.createDataFrame([(1, "ab"), (2, "a c"), (3, "a b"), (4, "a"), (5, "x"), (6, "x"), (2, "ad"), (None, "")], DOCS)
+    rows = {(r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_copies(df).collect()}
+    assert rows == {(1, 3, 2), (3, 3, 2), (2, 2, 1), (4, 4, 1), (5, 5, 2), (6, 5, 2), (None, None, 1)}
+    assert sorted(r["text"] for r in drop_exact_copies(df).collect()) == ["", "a", "a b", "a c", "ad", "x"]
+
+
+def test_exact_copies_match_brute_force(spark, odd_dir):
+    df = spark.read.parquet(odd_dir + "/documents.parquet").select("doc_id", "text")
+    groups = defaultdict(list)
+    for row in df.collect():
+        groups[re.sub("[\\x20\\x09-\\x0D]", "", row.text or "")].append((-len(row.text or ""), row.doc_id))
+    expected = Counter((doc_id, min(group)[1], len(group), sha256(text.encode()).hexdigest())
+                       for text, group in groups.items() for _, doc_id in group)
+    rows = exact_copies(df).collect()
+    assert Counter((r["doc_id"], r["keep_id"], r["group_size"], r["text_sha256"]) for r in rows) == expected
+    assert sum(r["kept"] for r in rows) == len(groups) == drop_exact_copies(df).count()
+
+
 def test_near_copies(spark):
     words = [f"w{i}" for i in range(200)]
     changed = [*words[:100], "new", *words[101:]]
