@@ -1,7 +1,7 @@
 """Quality rules kept as a ledger of failure bits.
 
 Every rule is evaluated once for every document.  The ledger stores the
-measurements and one bit for each failed rule; a policy is a named set of
+measurements and one bit for each failed rule; a policy is a named and versioned set of
 rules, so judging a corpus by another policy, or asking what a rule alone
 removes, reads the ledger and not the texts.
 """
@@ -34,17 +34,26 @@ RULES = (
     Rule("odd_word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
 )
 
+# Versions of each policy, oldest first.  A version never changes, so a verdict can be repeated; append new ones.
 POLICIES = {
-    "base": ("few_words", "repeated_words"),
-    "standard": ("few_words", "repeated_words", "many_symbols", "odd_word_length"),
+    "base": (("few_words", "repeated_words"),),
+    "standard": (("few_words", "repeated_words", "many_symbols", "odd_word_length"),),
     # Good texts such as verse or tables can repeat many lines, so only this policy acts on them.
-    "strict": ("few_words", "repeated_words", "many_symbols", "odd_word_length", "repeated_lines"),
+    "strict": (("few_words", "repeated_words", "many_symbols", "odd_word_length", "repeated_lines"),),
 }
 
 
-def policy_mask(policy: str) -> int:
+def policy_rules(policy: str, version: int | None = None) -> tuple[str, ...]:
+    """The rules of a version of a policy, counted from 1; the latest by default."""
+    versions = POLICIES[policy]
+    if version is not None and not 1 <= version <= len(versions):
+        raise ValueError(f"policy {policy!r} has no version {version}")
+    return versions[(version or len(versions)) - 1]
+
+
+def policy_mask(policy: str, version: int | None = None) -> int:
     """The bits of a policy's rules."""
-    return sum(1 << i for i, rule in enumerate(RULES) if rule.name in POLICIES[policy])
+    return sum(1 << i for i, rule in enumerate(RULES) if rule.name in policy_rules(policy, version))
 
 
 def _paired(values: Column, apart: int) -> Column:
@@ -94,24 +103,32 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return measure(docs, id_col, text_col).withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
 
 
-def passes(policy: str) -> Column:
+def passes(policy: str, version: int | None = None) -> Column:
     """Whether a document of the ledger fails no rule of the policy."""
-    return F.col("failed").bitwiseAND(policy_mask(policy)) == 0
+    return F.col("failed").bitwiseAND(policy_mask(policy, version)) == 0
 
 
-def ablations(ledger: DataFrame, policy: str) -> DataFrame:
-    """For each rule of a policy: documents that fail it, and those that only it removes.
+def ablations(ledger: DataFrame) -> DataFrame:
+    """For each rule of every policy version: documents that fail it, and those that only it removes.
 
-    Documents are first counted by their bits, of which there are at most two to
-    the number of rules.
+    Returns ``policy, version, rule, failing, removed_by_it_alone``.  Documents are first counted by their bits, of
+    which there are at most two to the number of rules.  An empty ledger gives no rows.
     """
-    counts = (ledger.select(F.col("failed").bitwiseAND(policy_mask(policy)).alias("failed"))
-              .groupBy("failed").agg(F.count(F.lit(1)).alias("docs")))
-    rules = F.explode(F.array(*(F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << i).cast("long").alias("bit"))
-                                for i, rule in enumerate(RULES) if rule.name in POLICIES[policy])))
-    return (counts.select("failed", "docs", rules.alias("r")).groupBy("r.rule").agg(
-        F.sum(F.when(F.col("failed").bitwiseAND(F.col("r.bit")) != 0, F.col("docs")).otherwise(0)).alias("failing"),
-        F.sum(F.when(F.col("failed") == F.col("r.bit"), F.col("docs")).otherwise(0)).alias("removed_by_it_alone")))
+    counts = ledger.groupBy("failed").agg(F.count(F.lit(1)).alias("docs"))
+    rules = F.inline(F.array(*(
+        F.struct(F.lit(policy).alias("policy"), F.lit(version).alias("version"), F.lit(rule.name).alias("rule"),
+                 F.lit(1 << i).cast("long").alias("bit"), F.lit(policy_mask(policy, version)).cast("long").alias("mask"))
+        for policy, versions in POLICIES.items() for version in range(1, len(versions) + 1)
+        for i, rule in enumerate(RULES) if rule.name in policy_rules(policy, version))))
+    docs_where = lambda condition: F.sum(F.when(condition, F.col("docs")).otherwise(0))
+    return counts.select("failed", "docs", rules).groupBy("policy", "version", "rule").agg(
+        docs_where(F.col("failed").bitwiseAND(F.col("bit")) != 0).alias("failing"),
+        docs_where(F.col("failed").bitwiseAND(F.col("mask")) == F.col("bit")).alias("removed_by_it_alone"))
+
+
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality rule removes from ``documents``, and what would come back without it, for every policy."""
+    return ablations(rule_ledger(read_table(spark, data_dir, "documents")))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

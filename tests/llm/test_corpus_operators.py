@@ -20,7 +20,7 @@ from reelsense.llm.lcp_merge import front_code, merge_runs
 from reelsense.llm.license_scan import MIT_TEXT, known_license_texts, scan_licenses
 from reelsense.llm.near_dedup import drop_near_copies, near_copies
 from reelsense.llm.packing import best_fit, empty_bins
-from reelsense.llm.quality_rules import measure
+from reelsense.llm.quality_rules import POLICIES, measure, policy_mask, rule_ablations
 from reelsense.llm.suffix_dedup import find_repeats
 from reelsense.llm.url_filter import judge_urls
 
@@ -156,3 +156,31 @@ def test_packing_fills_bins(low, high):
     packed = empty_bins(first, lengths, 2048)
     assert sorted(i for b in packed for i in b) == list(range(600))
     assert max(lengths[b].sum() for b in packed) <= 2048 and len(packed) <= len(first)
+
+
+def _failed_rules(text: str) -> set[str]:
+    """The quality rules that a text fails, counted word by word."""
+    words = re.findall("[^\\x20\\x09-\\x0D]+", text)
+    windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+    repeated = {j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
+    lines = [line for line in text.split("\n") if re.search("[^\\x20\\x09-\\x0D]", line)]
+    n, chars = len(words), sum(map(len, words))
+    fails = {"few_words": n < 20, "repeated_words": 100 * len(repeated) > 30 * n,
+             "many_symbols": 10 * len(re.findall("[#*$%&|<>]", text)) > chars,
+             "repeated_lines": 10 * (len(lines) - len(set(lines))) > 3 * len(lines),
+             "odd_word_length": not 2 * n <= chars <= 20 * n}
+    return {rule for rule, failed in fails.items() if failed}
+
+
+def test_ablations_equal_a_recount_from_texts(spark, odd_dir):
+    failed = [_failed_rules(r["text"] or "") for r in spark.read.parquet(odd_dir + "/documents.parquet").collect()]
+    expected = {(policy, version, rule, sum(rule in f for f in failed), sum(f & set(rules) == {rule} for f in failed))
+                for policy, versions in POLICIES.items() for version, rules in enumerate(versions, 1) for rule in rules}
+    assert {tuple(r) for r in rule_ablations(spark, odd_dir).collect()} == expected
+
+
+def test_unknown_policy_versions_are_refused():
+    assert policy_mask("base") == policy_mask("base", 1) == 3
+    for version in (0, 2):
+        with pytest.raises(ValueError):
+            policy_mask("base", version)
