@@ -6,8 +6,10 @@ agree in a band meet there with probability 0.9999 at a similarity of 0.8.
 
 Not all members of a bucket are paired up: each is compared with two picked for
 that bucket.  Members of buckets of more than three that then still hold several
-classes are joined by their rarest shingles, which finds every similar pair among
-them and leaves out pairs that have only common text in common.
+classes meet by their rarest shingles, which brings every similar pair among them
+together and leaves out pairs that have only common text in common.  There each
+row is first compared with the most central one; only rows that stay in other
+classes are compared with all.
 Documents with equal signatures count as one
 from the start.  Pairs whose signatures leave doubt about the threshold are
 settled by their exact similarity.  Linked documents form classes.
@@ -130,27 +132,87 @@ def _meetings(keys: DataFrame) -> DataFrame:
     return keys.join(picks, "band").where("row != pick").select("row", "band", "pick", "crowded")
 
 
-def _rare_meetings(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b``: all pairs of rows of different classes (``row, component``) that can be similar enough.
+def _rare_shingles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """``row, n, left, shingle``: shingles by which all rows meet that can be similar enough.
 
     Two sets as similar as the threshold differ in at most a fifth of each, so they
     share one of the rarest shingles of both, if so many and one more are taken.
-    At the first one they share, what is left of both must still hold their overlap.
+    ``n`` is the size of a row's set and ``left`` what is left of it from this shingle on.
     """
-    each = _stored(unsettled.join(sets, "row").select(
-        "row", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    each = _stored(unsettled.join(sets, "row").select("row", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
     often = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    ranked = each.join(often, "shingle", "left").groupBy("row", "component", "n").agg(
+    ranked = each.join(often, "shingle", "left").groupBy("row", "n").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("rows", F.lit(1)).alias("rows"), "shingle"))).alias("by_rows"))
     # The small addition keeps a product that should be whole from being rounded down.
     rarest = F.slice("by_rows", F.lit(1), F.floor(F.col("n") * (1 - SIMILARITY) + 1e-6).cast("int") + 1)
-    rare = _stored(ranked.select("row", "component", "n", F.posexplode(rarest).alias("at", "rare")).where("rare.rows > 1")
-                   .select("row", "component", "n", (F.col("n") - F.col("at")).alias("left"), "rare.shingle"))
-    other = rare.select("shingle", F.col("row").alias("pick"), F.col("component").alias("pick_component"),
-                        F.col("n").alias("pick_n"), F.col("left").alias("pick_left"))
-    overlap = (F.col("n") + F.col("pick_n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    return rare.join(other, "shingle").where((F.col("row") < F.col("pick")) & (F.col("component") != F.col("pick_component"))
-                                             & (F.least("left", "pick_left") >= overlap)).select(F.col("row").alias("a"), F.col("pick").alias("b"))
+    return (ranked.select("row", "n", F.posexplode(rarest).alias("at", "rare")).where("rare.rows > 1")
+            .select("row", "n", (F.col("n") - F.col("at")).alias("left"), "rare.shingle"))
+
+
+def _can_link(other: str) -> Column:
+    """Whether a row and ``other`` can be similar enough if the shingle they meet by is the first they share.
+
+    What is left of both must still hold their overlap.
+    """
+    overlap = (F.col("n") + F.col(f"{other}.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return F.least("left", f"{other}.left") >= overlap
+
+
+def _with_centres(rare: DataFrame) -> DataFrame:
+    """``rare`` with the most central row of each shingle (``centre``).
+
+    Central is a row with few rarer shingles, so with little text that the others lack.
+    """
+    centres = rare.groupBy("shingle").agg(F.max(F.struct(
+        (F.col("left") / F.col("n")).alias("shared"), "row", "component", "n", "left")).alias("centre"))
+    return rare.join(centres, "shingle")
+
+
+def _outsiders(rare: DataFrame) -> DataFrame:
+    """Rows that are not in the class of the central row with the same shingle, beside that row."""
+    return _with_centres(rare).where("component != centre.component")
+
+
+def _central_meetings(rare: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: outsiders with the central rows that they can be similar enough to."""
+    return _outsiders(rare).where(_can_link("centre")).select(F.col("row").alias("a"), F.col("centre.row").alias("b"))
+
+
+def _edited_meetings(rare: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: rows with the least edited row of another class that lacks the same shingle of their central row.
+
+    Two copies of a text that were edited in many places are similar only if they
+    share some of these places.
+    """
+    around = _with_centres(rare).where(_can_link("centre")).select(
+        "row", "component", F.col("centre.row").alias("centre"), (F.col("component") != F.col("centre.component")).alias("outside")).distinct()
+    around = _stored(around.join(around.where("outside").select("centre").distinct(), "centre", "left_semi"))
+    of_centre = sets.select(F.col("row").alias("centre"), F.col("shingles").alias("whole"))
+    lacking = around.join(of_centre, "centre").join(sets, "row").select(
+        "row", "component", "centre", "outside", F.array_except("whole", "shingles").alias("lacking"))
+    each = _stored(lacking.select("row", "component", "centre", "outside", F.size("lacking").alias("edits"), F.explode("lacking").alias("shingle")))
+    least = each.groupBy("centre", "shingle").agg(F.min(F.struct("edits", "row", "component")).alias("least"))
+    return each.where("outside").join(least, ["centre", "shingle"]).where("component != least.component").select(
+        F.col("row").alias("a"), F.col("least.row").alias("b"))
+
+
+def _rare_meetings(rare: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: all pairs of rows of different classes that can be similar enough.
+
+    One row of each pair is an outsider, so a large class is never paired with itself.
+    """
+    other = rare.select("shingle", F.struct("row", "component", "n", "left").alias("pick"))
+    # Two outsiders meet twice.
+    once_each = (F.col("row") < F.col("pick.row")) | (F.col("pick.component") == F.col("centre.component"))
+    return _outsiders(rare).join(other, "shingle").where(
+        (F.col("component") != F.col("pick.component")) & once_each & _can_link("pick")).select(
+        F.col("row").alias("a"), F.col("pick.row").alias("b"))
+
+
+def _named(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of each; a row without links is its own."""
+    return rows.join(components, rows.row == components.node, "left").select(
+        *(rows[c] for c in rows.columns), F.coalesce("component", "row").alias("component"))
 
 
 def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
@@ -198,13 +260,18 @@ def _classes(keys: DataFrame, signed: DataFrame, source: DataFrame) -> DataFrame
     links = _links(likely, sets)
     components = _stored(connected_components(links))
     # Buckets of a single class are settled; members of the others are compared with all that can be similar.
-    named = crowded.join(components, crowded.row == components.node, "left").select(
-        "row", "band", F.coalesce("component", "row").alias("component"))
+    named = _named(crowded, components)
     mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = _stored(named.join(mixed, "band", "left_semi").select("row", "component").distinct())
-    # Pairs that share a rare shingle are so close to the threshold that signatures would rule out hardly any.
-    found = _links(_stored(_rare_meetings(unsettled, sets).distinct()), sets)
-    return components if found.isEmpty() else connected_components(links.union(found))
+    unsettled = _stored(named.join(mixed, "band", "left_semi").select("row").distinct())
+    rare = _stored(_rare_shingles(unsettled, sets))
+    # Central rows link nearly all that belongs together, which leaves few rows to compare with all others.
+    for meet in (_central_meetings, _edited_meetings, _rare_meetings):
+        # Pairs that share a rare shingle are so close to the threshold that signatures would rule out hardly any.
+        pairs = meet(_named(rare, components), sets).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        found = _links(_stored(pairs.distinct()), sets)
+        if not found.isEmpty():
+            components = _stored(connected_components(components.union(found)))
+    return components
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelsense.llm import exact_dedup
+from reelsense.llm import exact_dedup, near_dedup
 from reelsense.llm.chat_format import conversation_digests, escape, prefix_examples, unescape
 from reelsense.llm.exact_dedup import drop_exact_copies, exact_copies
 from reelsense.llm.lcp_merge import front_code, merge_runs
@@ -72,6 +72,31 @@ def test_near_copies_in_crowded_buckets(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies(df).collect()} == {n: n - n % 2 for n in range(400)}
 
 
+def test_comparisons_in_a_large_group_of_near_copies(spark, monkeypatch):
+    # Made-up copies of one text with one to five words replaced; many stay below the threshold of most others.
+    rng, texts = random.Random(5), []
+    for n in range(600):
+        words = [f"w{i}" for i in range(150)]
+        for at in rng.sample(range(150), rng.randint(1, 5)):
+            words[at] = f"own{n}_{at}"
+        texts.append(words)
+    compared, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, sets: compared.append(pairs.count()) or links(pairs, sets))
+    found = {r["doc_id"]: r["class_id"] for r in near_copies(
+        spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(texts)], DOCS)).collect()}
+
+    sets = [{tuple(words[i:i + 5]) for i in range(146)} for words in texts]
+    expected = list(range(600))
+    for a in range(600):
+        for b in range(a):
+            if expected[a] != expected[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert found == dict(enumerate(expected))
+    # After the buckets, a few comparisons for each row, not one for each pair of rows.
+    assert sum(compared[1:]) < 5 * len(texts)
+
+
 def test_near_copies_of_repeated_text(spark):
     texts = [" ".join(f"w{n}_{i}" for i in range(200)) for n in range(20)]
     df = spark.createDataFrame([(2 * n + more, " ".join([t] * (50 if more else 1)))
